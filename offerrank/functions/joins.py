@@ -1,0 +1,27 @@
+"""Join helpers: broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offerrank.settings import DEFAULT_BROADCAST_ROWS
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows.
+
+    Runs ``limit + 1`` rows through a count, so the cost is bounded by the
+    limit, not by the size of ``df``.
+    """
+    return df.limit(limit + 1).count() <= limit
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it provably has at most ``max_rows`` rows, else ``df``.
+
+    Beyond the bound the join is left to the planner (sort-merge, with AQE
+    able to split skewed partitions), so growth of the small side never turns
+    into an executor-sized broadcast.
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
