@@ -127,12 +127,21 @@ def campaign_layout(ranked: DataFrame, campaign_id: str) -> DataFrame:
     )
 
 
-def presentation_order(df: DataFrame) -> DataFrame:
-    """Sort: score, item revenue, category revenue descending, then item and client; nulls last."""
-    return df.orderBy(
+def presentation_keys() -> list:
+    """Score, item revenue, category revenue descending, then item and client; nulls last.
+
+    ``(client_id, item_id)`` is unique, so this is a total order. Revenue only
+    orders the presentation; it never changes a rank.
+    """
+    return [
         F.col("blended_score").desc_nulls_last(),
         F.col("revenue_item").desc_nulls_last(),
         F.col("revenue_category").desc_nulls_last(),
         F.col("item_id").asc_nulls_last(),
         F.col("client_id").asc_nulls_last(),
-    )
+    ]
+
+
+def presentation_order(df: DataFrame) -> DataFrame:
+    """``df`` sorted in presentation order."""
+    return df.orderBy(*presentation_keys())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.operators import audience as aud
-from offerrank.operators import history, promotion
+from offerrank.operators import approx, compare, history, promotion, quality, reports
 from offerrank.plans.campaign import CampaignPlan
 from offerrank.settings import DEFAULT_PARAMS
 from offerrank.sources.tables import SourceTables
@@ -115,3 +115,112 @@ def campaign_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2025-06-3
     t = SourceTables(spark, tables_dir)
     lines = t.invoice_lines.where(F.col("loaded_at") <= utc_instant(as_of))
     return CampaignPlan.from_tables(t, DEFAULT_PARAMS, lines=lines).recommendations
+
+
+def presentation_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from offerrank.functions.ordering import global_positions
+    from offerrank.operators.ranking import presentation_keys
+
+    ranked = _plan(spark, tables_dir).blended_ranking
+    positioned = global_positions(ranked, presentation_keys())
+    return positioned.select(
+        "position", "client_id", "item_id", "blended_score", "revenue_item", "revenue_category", "rank"
+    )
+
+
+# -- reports ---------------------------------------------------------------------
+
+
+def item_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.item_report(_plan(spark, tables_dir).recommendations)
+
+
+def client_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.client_report(_plan(spark, tables_dir).recommendations)
+
+
+def item_report_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.item_report(_plan(spark, tables_dir).recommendations, approximate=True)
+
+
+def client_report_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.client_report(_plan(spark, tables_dir).recommendations, approximate=True)
+
+
+def campaign_region_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SourceTables(spark, tables_dir)
+    return reports.campaign_region_report(_plan(spark, tables_dir).recommendations, t.account_regions)
+
+
+def item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.item_popularity(_plan(spark, tables_dir).item_history)
+
+
+def campaign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    plan = _plan(spark, tables_dir)
+    return reports.campaign_summary(plan.audience, plan.recommendations, plan.promoted)
+
+
+def audience_unreached(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
+    plan = _plan(spark, tables_dir)
+    lines = history.window_lines(t.invoice_lines, p.start, p.end)
+    return reports.audience_unreached(plan.audience, plan.recommendations, t.customer_accounts, lines)
+
+
+def campaign_diff(spark: SparkSession, tables_dir: str, previous_campaign_id: str = "2025AUTUMNLIST") -> DataFrame:
+    t = SourceTables(spark, tables_dir)
+    return compare.campaign_diff(t.published_offers, previous_campaign_id, _plan(spark, tables_dir).recommendations)
+
+
+# -- data quality ----------------------------------------------------------------
+
+
+def invoice_lines_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SourceTables(spark, tables_dir)
+    return quality.invoice_lines_checks(t.invoice_lines, t.inventory_items)
+
+
+def invoice_line_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invoice_line_duplicates(SourceTables(spark, tables_dir).invoice_lines)
+
+
+def invoice_lines_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invoice_lines_dedup(SourceTables(spark, tables_dir).invoice_lines)
+
+
+def unknown_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SourceTables(spark, tables_dir)
+    return quality.unknown_items(t.invoice_lines, t.inventory_items)
+
+
+def campaign_table_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.campaign_table_checks(SourceTables(spark, tables_dir).published_offers)
+
+
+def invoice_lines_categorised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
+    promoted = promotion.promoted_item_ids(t.item_group_members, p.company, p.group_id)
+    return compare.invoice_lines_categorised(t.invoice_lines, t.inventory_items, promoted)
+
+
+def revenue_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare.revenue_scaling(client_item_totals(spark, tables_dir))
+
+
+# -- approximate -------------------------------------------------------------------
+
+
+def item_reach_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = DEFAULT_PARAMS
+    return approx.item_reach_approx(SourceTables(spark, tables_dir).invoice_lines, p.start, p.end)
+
+
+def category_buyers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
+    return approx.category_buyers_approx(t.invoice_lines, t.inventory_items, p.start, p.end)
+
+
+def frequent_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = DEFAULT_PARAMS
+    return approx.frequent_items(SourceTables(spark, tables_dir).invoice_lines, p.start, p.end)
