@@ -224,3 +224,51 @@ def category_buyers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = DEFAULT_PARAMS
     return approx.frequent_items(SourceTables(spark, tables_dir).invoice_lines, p.start, p.end)
+
+
+# -- sources and sinks -------------------------------------------------------------
+
+
+def campaign_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from offerrank.sinks.campaign_table import ParquetCampaignTable
+
+    return ParquetCampaignTable(spark, SourceTables(spark, tables_dir).path("published_offers")).read()
+
+
+def parameterized_item_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    import datetime as dt
+
+    from offerrank.sources.parameterized import parameterized_item_history as run
+
+    t = SourceTables(spark, tables_dir)
+    return run(
+        spark,
+        t.invoice_lines,
+        t.item_group_members,
+        t.mailing_list,
+        company="vst",
+        group_id="2025CLEARANCE",
+        start=dt.date(2020, 1, 1),
+        end=dt.date(2024, 12, 31),
+    )
+
+
+def report_sink(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
+    from offerrank.settings import shared_dir
+    from offerrank.sinks.campaign_table import materialise
+    from offerrank.sinks.reports import read_reports, write_reports
+
+    base = reports_dir or shared_dir(spark, "reports")
+    rows = materialise(_plan(spark, tables_dir).recommendations)
+    write_reports(reports.item_report(rows), reports.client_report(rows), base)
+    return read_reports(spark, base)
+
+
+def invoice_lines_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    from offerrank.settings import shared_dir
+    from offerrank.sources.invoice_load import load_invoice_lines
+
+    base = out_dir or shared_dir(spark, "sales-load")
+    return load_invoice_lines(
+        spark, SourceTables(spark, tables_dir).path("invoice_lines"), f"{base}/sales", f"{base}/quarantine"
+    )

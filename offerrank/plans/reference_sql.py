@@ -32,13 +32,17 @@ def _base_variants() -> dict[str, str]:
     }
 
 
-def reference_sql(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
+def expand(text: str) -> str:
+    """Replace ``{campaign_base}`` (and its variants) with the shared definitions."""
     for key, value in _base_variants().items():
         text = text.replace("{" + key + "}", value)
     return text
 
 
+def reference_sql(name: str) -> str:
+    return expand((SQL_DIR / f"{name}.sql").read_text())
+
+
 def all_reference_sql() -> dict[str, str]:
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "campaign_base")
     return {n: reference_sql(n) for n in names}
