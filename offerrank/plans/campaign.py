@@ -22,13 +22,19 @@ from offerrank.sources.tables import SourceTables
 
 @dataclass
 class CampaignPlan:
-    """Inputs: invoice lines, catalogue, promotion groups and an audience of ``client_id``."""
+    """Inputs: invoice lines, catalogue, promotion groups and an audience of ``client_id``.
 
-    lines: DataFrame
+    ``totals`` may replace ``lines``: client-item totals of the audience's
+    window lines (``client_id, item_id, revenue, line_count, qty``), as kept by
+    the incremental and streaming refreshes. Everything downstream is the same.
+    """
+
+    lines: DataFrame | None
     inventory_items: DataFrame
     item_group_members: DataFrame
     audience: DataFrame
     params: CampaignParams = field(default_factory=lambda: DEFAULT_PARAMS)
+    totals: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, tables: SourceTables, params: CampaignParams = DEFAULT_PARAMS, audience: DataFrame | None = None, lines: DataFrame | None = None) -> "CampaignPlan":
@@ -55,6 +61,8 @@ class CampaignPlan:
     # -- histories ---------------------------------------------------------
     @cached_property
     def base(self) -> DataFrame:
+        if self.totals is not None:
+            return self.totals
         p = self.params
         return history.audience_item_totals(self.lines, self.audience, p.start, p.end)
 

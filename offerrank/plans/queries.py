@@ -272,3 +272,19 @@ def invoice_lines_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     return load_invoice_lines(
         spark, SourceTables(spark, tables_dir).path("invoice_lines"), f"{base}/sales", f"{base}/quarantine"
     )
+
+
+def campaign_incremental_refresh(
+    spark: SparkSession, tables_dir: str, marks: tuple[str | None, ...] = ("2025-06-30T00:00:00+00:00", "2026-01-01T00:00:00+00:00", None)
+) -> DataFrame:
+    """Saved state as of the first mark, then refreshed up to each later mark (None = all loaded lines)."""
+    from offerrank.plans.incremental import IncrementalCampaign
+    from offerrank.settings import shared_dir
+
+    t = SourceTables(spark, tables_dir)
+    job = IncrementalCampaign(
+        spark, shared_dir(spark, "incremental"), t.inventory_items, t.item_group_members, aud.distinct_audience(t.mailing_list)
+    )
+    for mark in marks:
+        job.refresh(t.invoice_lines, mark)
+    return job.lists()
