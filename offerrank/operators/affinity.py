@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerrank.functions.columns import share_of_max
-from offerrank.functions.joins import bounded_broadcast
 
 
 def scale_by_group_max_abs(df: DataFrame, value: str, by: str, out: str) -> DataFrame:
@@ -49,7 +48,7 @@ def client_category_affinity(category_totals: DataFrame, promoted_categories: Da
     taken, so they never set it.
     """
     cats = promoted_categories.where(F.col("category").isNotNull()).select("category").distinct()
-    kept = category_totals.where(F.col("line_count") >= 1).join(bounded_broadcast(cats), "category", "left_semi")
+    kept = category_totals.where(F.col("line_count") >= 1).join(cats, "category", "left_semi")
     return _share_of_client_max(kept.select("client_id", "category", "revenue", "line_count")).select(
         "client_id", "category", "revenue", "line_count", "affinity"
     )

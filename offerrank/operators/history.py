@@ -6,6 +6,13 @@ category signal rolls it up through the catalogue. Aggregating first means
 every later join works on one row per client and item instead of one row per
 invoice line, and the partial (map-side) aggregation absorbs accounts that
 hold a large share of all lines.
+
+Joins against raw lines broadcast the small side only after proving its size
+(:func:`offerrank.functions.joins.bounded_broadcast`), so lines are never
+shuffled just to be filtered. Joins between aggregates and dimension tables
+are left to the planner: it broadcasts sides whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, and AQE re-plans with the measured
+size at run time; larger sides fall back to a sort-merge join.
 """
 
 from __future__ import annotations
@@ -72,8 +79,9 @@ def item_history(base: DataFrame, promoted: DataFrame) -> DataFrame:
     ``base`` comes from :func:`audience_item_totals`; ``promoted`` is a set of
     ``item_id``. Items missing from the catalogue still count.
     """
-    promo = bounded_broadcast(promoted.select("item_id"))
-    sold = base.join(promo, "item_id", "left_semi").select("item_id", "client_id", "revenue", "line_count", "qty")
+    sold = base.join(promoted.select("item_id"), "item_id", "left_semi").select(
+        "item_id", "client_id", "revenue", "line_count", "qty"
+    )
     return promoted.select("item_id").join(sold, "item_id", "left").select(
         "item_id", "client_id", "revenue", "line_count", "qty"
     )
@@ -85,8 +93,7 @@ def client_category_totals(base: DataFrame, categories: DataFrame) -> DataFrame:
     ``categories`` maps ``item_id`` to ``category``; items absent from it or
     uncategorised fall into the null category, which is one group.
     """
-    cat = bounded_broadcast(categories.select("item_id", "category"))
-    tagged = base.join(cat, "item_id", "left")
+    tagged = base.join(categories.select("item_id", "category"), "item_id", "left")
     out = tagged.groupBy("client_id", "category").agg(
         F.sum("revenue").cast(TOTAL_TYPE).alias("revenue"),
         F.sum("line_count").cast("long").alias("line_count"),

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerrank.functions.columns import weighted_blend
-from offerrank.functions.joins import bounded_broadcast
 
 
 def rank_order():
@@ -78,18 +77,17 @@ def top_candidates(
     by the size of the promotion.
     """
     promo = promoted_categories.select("item_id", "category")
-    small_promo = bounded_broadcast(promo)
     first_k = promo.where(F.col("category").isNotNull()).withColumn(
         "_pos", F.row_number().over(Window.partitionBy("category").orderBy("item_id"))
     ).where(F.col("_pos") <= k).select("item_id", "category")
     cca = client_category_aff.select("client_id", "category", F.col("affinity").alias("affinity_category"))
 
     direct = item_aff.select("client_id", "item_id", F.col("affinity").alias("affinity_item"))
-    fanned = cca.join(bounded_broadcast(first_k), "category").select(
+    fanned = cca.join(first_k, "category").select(
         "client_id", "item_id", F.lit(None).cast("double").alias("affinity_item"), "affinity_category"
     )
     direct_category = (
-        direct.join(small_promo, "item_id")
+        direct.join(promo, "item_id")
         .join(cca, ["client_id", "category"])
         .select("client_id", "item_id", F.lit(None).cast("double").alias("affinity_item"), "affinity_category")
     )
