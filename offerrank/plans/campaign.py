@@ -47,6 +47,25 @@ class CampaignPlan:
             params=params,
         )
 
+    def with_materialised_totals(self) -> "CampaignPlan":
+        """The same plan reading a checkpointed copy of the client-item totals.
+
+        Left lazy, the item and category signals each scan and aggregate the
+        invoice lines (the optimizer pushes the promotion filter below the item
+        signal's aggregate, so the two scans differ). A job that needs both
+        signals computes the totals once into the reliable checkpoint folder
+        instead; the copy is far smaller than the lines and survives the loss
+        of executors.
+        """
+        return CampaignPlan(
+            lines=None,
+            inventory_items=self.inventory_items,
+            item_group_members=self.item_group_members,
+            audience=self.audience,
+            params=self.params,
+            totals=self.base.checkpoint(eager=True),
+        )
+
     # -- promotion -------------------------------------------------------
     @cached_property
     def promoted(self) -> DataFrame:
@@ -66,17 +85,33 @@ class CampaignPlan:
         p = self.params
         return history.audience_item_totals(self.lines, self.audience, p.start, p.end)
 
+    @cached_property
+    def scoring_base(self) -> DataFrame:
+        """``base`` without the null-item group.
+
+        Lines without an item can join no promoted item or category, so the
+        signals never need them. Giving both signals this same input (with the
+        same ``item_id IS NOT NULL`` filter pushed into the scan) lets Spark
+        reuse one scan and aggregate of the lines for both.
+        """
+        return self.base.where(F.col("item_id").isNotNull())
+
     @cached_property
     def item_history(self) -> DataFrame:
-        return history.item_history(self.base, self.promoted)
+        return history.item_history(self.scoring_base, self.promoted)
 
     @cached_property
     def category_totals(self) -> DataFrame:
+        """All client-category totals, the null category (unknown or missing items) included."""
         return history.client_category_totals(self.base, promotion.catalogue_categories(self.inventory_items))
 
+    @cached_property
+    def scoring_category_totals(self) -> DataFrame:
+        return history.client_category_totals(self.scoring_base, promotion.catalogue_categories(self.inventory_items))
+
     @cached_property
     def category_history(self) -> DataFrame:
-        return history.category_history(self.category_totals, self.promoted_categories)
+        return history.category_history(self.scoring_category_totals, self.promoted_categories)
 
     # -- affinities ----------------------------------------------------------
     @cached_property
@@ -85,7 +120,7 @@ class CampaignPlan:
 
     @cached_property
     def client_category_affinity(self) -> DataFrame:
-        return affinity.client_category_affinity(self.category_totals, self.promoted_categories)
+        return affinity.client_category_affinity(self.scoring_category_totals, self.promoted_categories)
 
     @cached_property
     def category_affinity(self) -> DataFrame:
@@ -123,6 +158,3 @@ def recommendations_for(
 ) -> DataFrame:
     return CampaignPlan.from_tables(tables, params, audience=audience, lines=lines).recommendations
 
-
-def select_columns(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(*[F.col(c) for c in cols])
