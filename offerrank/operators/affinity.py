@@ -26,37 +26,44 @@ def scale_by_group_max_abs(df: DataFrame, value: str, by: str, out: str) -> Data
     return df.join(maxima, by, "left").withColumn(out, share_of_max(value, divisor)).drop("_max_abs")
 
 
-def _share_of_client_max(df: DataFrame) -> DataFrame:
-    per_client = Window.partitionBy("client_id")
+def _share_of_client_max(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    per_client = Window.partitionBy(*keys, "client_id")
     return df.withColumn("affinity", share_of_max("line_count", F.max("line_count").over(per_client)))
 
 
-def item_affinity(item_hist: DataFrame) -> DataFrame:
+def item_affinity(item_hist: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Rows of the item history with ``line_count >= 1``, scaled by the client's largest count.
 
     ``line_count >= 1`` drops unsold items and zero counts, so every divisor
     is at least 1 and each client keeps a row with affinity exactly 1.0.
+    ``keys`` (e.g. company and promotion group) scale each promotion apart.
     """
-    kept = item_hist.where(F.col("line_count") >= 1).select("client_id", "item_id", "revenue", "line_count")
-    return _share_of_client_max(kept).select("client_id", "item_id", "revenue", "line_count", "affinity")
+    cols = [*keys, "client_id", "item_id", "revenue", "line_count"]
+    kept = item_hist.where(F.col("line_count") >= 1).select(*cols)
+    return _share_of_client_max(kept, keys).select(*cols, "affinity")
 
 
-def client_category_affinity(category_totals: DataFrame, promoted_categories: DataFrame) -> DataFrame:
+def client_category_affinity(
+    category_totals: DataFrame, promoted_categories: DataFrame, keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Affinity of each client to each category that holds a promoted item.
 
     Categories without a promoted item are removed *before* the maximum is
-    taken, so they never set it.
+    taken, so they never set it. With ``keys``, ``promoted_categories`` carries
+    them and each promotion gets its own rows and maxima.
     """
-    cats = promoted_categories.where(F.col("category").isNotNull()).select("category").distinct()
-    kept = category_totals.where(F.col("line_count") >= 1).join(cats, "category", "left_semi")
-    return _share_of_client_max(kept.select("client_id", "category", "revenue", "line_count")).select(
-        "client_id", "category", "revenue", "line_count", "affinity"
-    )
+    cats = promoted_categories.where(F.col("category").isNotNull()).select(*keys, "category").distinct()
+    kept = category_totals.where(F.col("line_count") >= 1)
+    kept = kept.join(cats, "category", "left_semi") if not keys else kept.join(cats, "category")
+    cols = [*keys, "client_id", "category", "revenue", "line_count"]
+    return _share_of_client_max(kept.select(*cols), keys).select(*cols, "affinity")
 
 
-def category_affinity(client_category_aff: DataFrame, promoted_categories: DataFrame) -> DataFrame:
+def category_affinity(
+    client_category_aff: DataFrame, promoted_categories: DataFrame, keys: tuple[str, ...] = ()
+) -> DataFrame:
     """The client-category affinity spread over every promoted item of the category."""
-    promo = promoted_categories.where(F.col("category").isNotNull()).select("item_id", "category")
-    return client_category_aff.join(promo, "category").select(
-        "client_id", "item_id", "category", "revenue", "line_count", "affinity"
+    promo = promoted_categories.where(F.col("category").isNotNull()).select(*keys, "item_id", "category")
+    return client_category_aff.join(promo, [*keys, "category"]).select(
+        *keys, "client_id", "item_id", "category", "revenue", "line_count", "affinity"
     )

@@ -17,14 +17,14 @@ def rank_order():
     return (F.col("blended_score").desc(), F.col("item_id").asc())
 
 
-def rank_within_client(df: DataFrame, limit: int | None = None) -> DataFrame:
+def rank_within_client(df: DataFrame, limit: int | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
     """Add ``rank`` (1..n per client); keep ``rank <= limit`` when given.
 
     With a limit the planner inserts a per-partition group limit before the
     shuffle, so a client with many candidates sends at most ``limit`` rows per
     map task.
     """
-    w = Window.partitionBy("client_id").orderBy(*rank_order())
+    w = Window.partitionBy(*keys, "client_id").orderBy(*rank_order())
     ranked = df.withColumn("rank", F.row_number().over(w).cast("long"))
     return ranked.where(F.col("rank") <= limit) if limit is not None else ranked
 
@@ -64,6 +64,7 @@ def top_candidates(
     client_category_aff: DataFrame,
     promoted_categories: DataFrame,
     k: int,
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """The candidate pairs that can reach a client's top ``k``, with both affinities.
 
@@ -74,27 +75,33 @@ def top_candidates(
     ``k`` items ahead of it and cannot make the list. Candidates are therefore
     the bought items plus the first ``k`` promoted items of each category,
     which bounds the work per client by ``k`` times its categories instead of
-    by the size of the promotion.
+    by the size of the promotion. ``keys`` (e.g. company and promotion group)
+    keep several promotions apart in one pass.
     """
-    promo = promoted_categories.select("item_id", "category")
-    first_k = promo.where(F.col("category").isNotNull()).withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("category").orderBy("item_id"))
-    ).where(F.col("_pos") <= k).select("item_id", "category")
-    cca = client_category_aff.select("client_id", "category", F.col("affinity").alias("affinity_category"))
-
-    direct = item_aff.select("client_id", "item_id", F.col("affinity").alias("affinity_item"))
-    fanned = cca.join(first_k, "category").select(
-        "client_id", "item_id", F.lit(None).cast("double").alias("affinity_item"), "affinity_category"
+    keys = tuple(keys)
+    no_item = F.lit(None).cast("double").alias("affinity_item")
+    promo = promoted_categories.select(*keys, "item_id", "category")
+    first_k = (
+        promo.where(F.col("category").isNotNull())
+        .withColumn("_pos", F.row_number().over(Window.partitionBy(*keys, "category").orderBy("item_id")))
+        .where(F.col("_pos") <= k)
+        .select(*keys, "item_id", "category")
     )
+    cca = client_category_aff.select(*keys, "client_id", "category", F.col("affinity").alias("affinity_category"))
+
+    direct = item_aff.select(*keys, "client_id", "item_id", F.col("affinity").alias("affinity_item"))
+    fanned = cca.join(first_k, [*keys, "category"]).select(*keys, "client_id", "item_id", no_item, "affinity_category")
     direct_category = (
-        direct.join(promo, "item_id")
-        .join(cca, ["client_id", "category"])
-        .select("client_id", "item_id", F.lit(None).cast("double").alias("affinity_item"), "affinity_category")
+        direct.join(promo, [*keys, "item_id"])
+        .join(cca, [*keys, "client_id", "category"])
+        .select(*keys, "client_id", "item_id", no_item, "affinity_category")
     )
-    all_rows = direct.withColumn("affinity_category", F.lit(None).cast("double")).unionByName(fanned).unionByName(
-        direct_category
+    all_rows = (
+        direct.withColumn("affinity_category", F.lit(None).cast("double"))
+        .unionByName(fanned)
+        .unionByName(direct_category)
     )
-    return all_rows.groupBy("client_id", "item_id").agg(
+    return all_rows.groupBy(*keys, "client_id", "item_id").agg(
         F.max("affinity_item").alias("affinity_item"), F.max("affinity_category").alias("affinity_category")
     )
 
@@ -106,10 +113,11 @@ def top_k_ranking(
     k: int,
     item_weight: float,
     category_weight: float,
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Rows of the blended ranking with ``rank <= k``, without the full fan-out."""
-    cands = blend(top_candidates(item_aff, client_category_aff, promoted_categories, k), item_weight, category_weight)
-    return rank_within_client(cands, k)
+    cands = top_candidates(item_aff, client_category_aff, promoted_categories, k, keys)
+    return rank_within_client(blend(cands, item_weight, category_weight), k, keys)
 
 
 def campaign_layout(ranked: DataFrame, campaign_id: str) -> DataFrame:

@@ -288,3 +288,12 @@ def campaign_incremental_refresh(
     for mark in marks:
         job.refresh(t.invoice_lines, mark)
     return job.lists()
+
+
+def campaign_all_promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from offerrank.plans.all_promotions import all_promotions_recommendations
+
+    t = SourceTables(spark, tables_dir)
+    return all_promotions_recommendations(
+        t.invoice_lines, t.inventory_items, t.item_group_members, aud.distinct_audience(t.mailing_list)
+    )
