@@ -46,3 +46,23 @@ def all_promotions_recommendations(
         F.col("item_id").alias("product_id"),
         F.col("rank").cast("double").alias("score"),
     )
+
+
+def all_promotions_summary(lists: DataFrame, item_group_members: DataFrame) -> DataFrame:
+    """Per ``(company, group_id)``: promoted items, clients reached, rows and items used.
+
+    ``lists`` is the output of :func:`all_promotions_recommendations`. A
+    promotion whose items reach no client still appears, with zero counts.
+    """
+    keys = list(PROMOTION_KEYS)
+    promoted = item_group_members.groupBy(*keys).agg(F.count_distinct("item_id").alias("promoted_items"))
+    reach = lists.groupBy(*keys).agg(
+        F.count_distinct("client_id").alias("listed_clients"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("product_id").alias("products"),
+    )
+    return promoted.join(reach, keys, "left").select(
+        *keys,
+        "promoted_items",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("listed_clients", "rows", "products")],
+    )

@@ -297,3 +297,10 @@ def campaign_all_promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_promotions_recommendations(
         t.invoice_lines, t.inventory_items, t.item_group_members, aud.distinct_audience(t.mailing_list)
     )
+
+
+def campaign_all_promotions_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from offerrank.plans.all_promotions import all_promotions_summary
+
+    t = SourceTables(spark, tables_dir)
+    return all_promotions_summary(campaign_all_promotions(spark, tables_dir), t.item_group_members)
