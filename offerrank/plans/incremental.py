@@ -3,9 +3,10 @@
 A saved state holds the audience totals and lists as of a load mark: every
 line with ``loaded_at <= mark`` is counted, none after it. A refresh reads
 only lines loaded after the mark (the filter reaches the Parquet scan), folds
-them into the next state version and moves the mark. The mark of a version is
-written last, so it is the commit: after a stop, the next refresh starts again
-from the last marked version and rewrites the unfinished one.
+them into the next state version and moves the mark. The mark is written with
+the version's data, before its manifest commits it: after a stop, the next
+refresh starts again from the last committed version and rewrites the
+unfinished one.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ MARKS = T.StructType([T.StructField("loaded_through", T.TimestampType())])
 
 
 class IncrementalCampaign:
+    """Saved campaign state (totals, lists and load mark) under ``state_root``."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -34,15 +37,16 @@ class IncrementalCampaign:
         audience: DataFrame,
         params: CampaignParams = DEFAULT_PARAMS,
         campaign_table=None,
+        buckets: int = 1024,
     ):
         self.spark = spark
         self.refresher = CampaignRefresher(
-            spark, state_root, inventory_items, item_group_members, audience, params, campaign_table
+            spark, state_root, inventory_items, item_group_members, audience, params, campaign_table, buckets
         )
         self.marks = VersionedTable(spark, f"{state_root}/marks", MARKS)
 
     def committed_version(self) -> int | None:
-        return self.marks.latest_version()
+        return self.refresher.latest()
 
     def mark(self) -> dt.datetime | None:
         v = self.committed_version()
@@ -67,8 +71,7 @@ class IncrementalCampaign:
             seen = new.agg(F.max("loaded_at").alias("loaded_through"))
             through = seen.select(F.coalesce(F.col("loaded_through"), F.lit(mark).cast("timestamp")).alias("loaded_through"))
         version = 0 if previous is None else previous + 1
-        self.refresher.apply(new, version, previous)
-        self.marks.write(through, version)
+        self.refresher.apply(new, version, previous, before_commit=lambda: self.marks.write(through, version))
         return version
 
     def lists(self) -> DataFrame:

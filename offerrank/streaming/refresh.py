@@ -1,13 +1,16 @@
 """Keeping campaign lists current as invoice lines arrive.
 
-State is the audience's client-item totals over the window, one version per
-micro-batch (or per incremental run), next to the lists computed from it:
+State is the audience's client-item totals over the window next to the lists
+computed from them, bucketed by client, one version per micro-batch (or per
+incremental run):
 
 1. the new lines are aggregated to client-item totals (the delta);
-2. version ``n`` of the totals = version ``n-1`` plus the delta, summed per key;
+2. in every bucket holding a client of the delta, the new totals are the
+   previous ones plus the delta, summed per key;
 3. only clients in the delta can change (maxima and ranks are per client), so
    their lists are recomputed from their totals and replace their old lists;
-4. the lists of version ``n`` are published to the campaign table.
+4. the manifest of version ``n`` is written (the commit) and the lists are
+   published to the campaign table.
 
 Every version is written with a partition overwrite keyed by ``n``, so a
 replayed batch rewrites the same version from the same inputs: nothing is
@@ -25,7 +28,7 @@ from offerrank.operators.history import audience_item_totals
 from offerrank.plans.campaign import CampaignPlan
 from offerrank.schemas import CAMPAIGN
 from offerrank.settings import DEFAULT_PARAMS, CampaignParams
-from offerrank.streaming.versioned import VersionedTable
+from offerrank.streaming.versioned import BucketedVersions
 
 TOTALS = T.StructType(
     [
@@ -53,7 +56,12 @@ def merge_totals(previous: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 class CampaignRefresher:
-    """Versioned audience totals and lists under ``state_root``."""
+    """Audience totals and lists under ``state_root``, bucketed by client and versioned.
+
+    A version rewrites only the buckets holding clients with new lines, so its
+    cost follows the new lines and the state of their clients, not the whole
+    state. ``buckets`` trades the number of files against that granularity.
+    """
 
     def __init__(
         self,
@@ -64,6 +72,7 @@ class CampaignRefresher:
         audience: DataFrame,
         params: CampaignParams = DEFAULT_PARAMS,
         campaign_table=None,
+        buckets: int = 1024,
     ):
         self.spark = spark
         self.inventory_items = inventory_items
@@ -71,8 +80,7 @@ class CampaignRefresher:
         self.audience = audience
         self.params = params
         self.campaign_table = campaign_table
-        self.totals = VersionedTable(spark, f"{state_root}/totals", TOTALS)
-        self.lists = VersionedTable(spark, f"{state_root}/lists", CAMPAIGN)
+        self.state = BucketedVersions(spark, state_root, {"totals": TOTALS, "lists": CAMPAIGN}, buckets)
 
     def _plan(self, totals: DataFrame) -> CampaignPlan:
         return CampaignPlan(
@@ -84,25 +92,38 @@ class CampaignRefresher:
             totals=totals,
         )
 
-    def apply(self, lines: DataFrame, version: int, previous: int | None) -> None:
-        """Fold ``lines`` into version ``previous`` and write the result as ``version``."""
+    def latest(self, below: int | None = None) -> int | None:
+        return self.state.latest(below)
+
+    def apply(self, lines: DataFrame, version: int, previous: int | None, before_commit=None) -> None:
+        """Fold ``lines`` into version ``previous`` and commit the result as ``version``.
+
+        ``before_commit`` runs after the data is written and before the
+        manifest (the commit), e.g. to record a load mark with the version.
+        """
         p = self.params
         delta = _typed_totals(audience_item_totals(lines, self.audience, p.start, p.end)).checkpoint(eager=True)
-        prev_totals = self.totals.read(previous) if previous is not None else self.spark.createDataFrame([], TOTALS)
-        self.totals.write(merge_totals(prev_totals, delta), version)
+        current = self.state.current(previous)
+        touched = self.state.touched_buckets(delta)
+
+        totals = merge_totals(self.state.read("totals", current, touched), delta)
+        self.state.write("totals", totals, version, touched)
+        new_totals = self.state.read("totals", {"totals": {b: version for b in touched}}, touched)
 
         affected = delta.select("client_id").distinct()
-        fresh = self._plan(self.totals.read(version).join(affected, "client_id", "left_semi")).recommendations
-        prev_lists = self.lists.read(previous) if previous is not None else self.spark.createDataFrame([], CAMPAIGN)
-        self.lists.write(prev_lists.join(affected, "client_id", "left_anti").unionByName(fresh), version)
+        fresh = self._plan(new_totals.join(affected, "client_id", "left_semi")).recommendations
+        kept = self.state.read("lists", current, touched).join(affected, "client_id", "left_anti")
+        self.state.write("lists", kept.unionByName(fresh), version, touched)
+
+        if before_commit is not None:
+            before_commit()
+        committed = self.state.commit(current, touched, version)
         if self.campaign_table is not None:
-            self.campaign_table.replace(self.lists.read(version), materialised=True)
+            self.campaign_table.replace(self.state.read("lists", committed))
 
     def current_lists(self, version: int | None = None) -> DataFrame:
-        v = version if version is not None else self.lists.latest_version()
-        if v is None:
-            return self.spark.createDataFrame([], CAMPAIGN)
-        return self.lists.read(v)
+        v = version if version is not None else self.state.latest()
+        return self.state.read("lists", self.state.current(v))
 
 
 def start_campaign_refresh(
@@ -116,8 +137,7 @@ def start_campaign_refresh(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = refresher.totals.latest_version(below=batch_id)
-        refresher.apply(batch, batch_id, previous)
+        refresher.apply(batch, batch_id, refresher.latest(below=batch_id))
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     if trigger:
