@@ -87,7 +87,7 @@ def weighted_blend(item: str, category: str, item_weight: float, category_weight
     ) * F.coalesce(F.col(category), F.lit(0.0))
 
 
-def quartile_columns(value: str, prefix: str = "score", approximate: bool = False, accuracy: int = 10_000):
+def quartile_columns(value: str, approximate: bool = False, accuracy: int = 10_000) -> Column:
     """Aggregates for the 25th, 50th and 75th percentiles of ``value``.
 
     The exact form interpolates linearly between neighbours (position
@@ -96,12 +96,11 @@ def quartile_columns(value: str, prefix: str = "score", approximate: bool = Fals
     column whose rank is within ``n / accuracy`` of the exact position.
     """
     if approximate:
-        arr = F.percentile_approx(F.col(value), list(QUARTILES), accuracy)
-    else:
-        arr = F.percentile(F.col(value), F.array(*[F.lit(q) for q in QUARTILES]))
-    return arr
+        return F.percentile_approx(F.col(value), list(QUARTILES), accuracy)
+    return F.percentile(F.col(value), F.array(*[F.lit(q) for q in QUARTILES]))
 
 
 def explode_quartiles(arr_col: str, prefix: str = "score") -> list[Column]:
+    """The three quartiles of an array column as ``<prefix>_25th``, ``_50th`` and ``_75th``."""
     names = ("25th", "50th", "75th")
     return [F.col(arr_col)[i].cast("double").alias(f"{prefix}_{n}") for i, n in enumerate(names)]

@@ -113,3 +113,12 @@ def category_history(category_totals: DataFrame, promoted_categories: DataFrame)
     return promo.join(totals, "category", "left").select(
         "item_id", "category", "client_id", "revenue", "line_count", "qty"
     )
+
+
+def ordered_by_item(df: DataFrame) -> DataFrame:
+    """A history sorted by item, then client, for presentation of a final result.
+
+    Sorting is a global range shuffle; use it only where the order is the
+    point (a report or an export), never between pipeline steps.
+    """
+    return df.orderBy(F.col("item_id").asc_nulls_last(), F.col("client_id").asc_nulls_last())
