@@ -59,8 +59,10 @@ class CampaignRefresher:
     """Audience totals and lists under ``state_root``, bucketed by client and versioned.
 
     A version rewrites only the buckets holding clients with new lines, so its
-    cost follows the new lines and the state of their clients, not the whole
-    state. ``buckets`` trades the number of files against that granularity.
+    cost follows the new lines and the state of their clients' buckets. Size
+    ``buckets`` so that a typical batch touches a small share of them (about
+    ten times the clients of a batch); each touched bucket costs one file per
+    table and version, so more buckets than that only adds files.
     """
 
     def __init__(
@@ -72,7 +74,7 @@ class CampaignRefresher:
         audience: DataFrame,
         params: CampaignParams = DEFAULT_PARAMS,
         campaign_table=None,
-        buckets: int = 1024,
+        buckets: int = 64,
     ):
         self.spark = spark
         self.inventory_items = inventory_items
