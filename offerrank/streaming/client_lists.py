@@ -1,0 +1,222 @@
+"""Per-client campaign lists kept current by a keyed streaming state.
+
+Each client's state holds only what its list depends on: the invoiced line
+counts of the promoted items it bought (with their category) and of each
+promoted category it bought in. A micro-batch touches the state of the clients
+that have new lines and nobody else's, so its cost follows the batch, not the
+history; the state lives in the query's checkpoint (use the RocksDB state
+store provider for large audiences).
+
+For each touched client the list is recomputed exactly as the batch plan does
+(:mod:`offerrank.operators.ranking`): affinities are counts over the client's
+largest count, the blend is ``w_i * item + w_c * category`` in doubles, ranks
+order by score then item id, and only the first ``k`` promoted ids of each
+category can enter through the category signal. Those first-``k`` lists are
+the only promotion data the state function needs; they are bounded by ``k``
+times the number of categories and checked before they are shipped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from offerrank.functions.columns import in_window
+from offerrank.plans.campaign import CampaignPlan
+from offerrank.settings import DEFAULT_PARAMS, CampaignParams
+
+STATE = T.StructType(
+    [
+        T.StructField("items", T.ArrayType(T.StringType())),
+        T.StructField("item_categories", T.ArrayType(T.StringType())),
+        T.StructField("item_counts", T.ArrayType(T.LongType())),
+        T.StructField("categories", T.ArrayType(T.StringType())),
+        T.StructField("category_counts", T.ArrayType(T.LongType())),
+    ]
+)
+
+LIST_ROWS = T.StructType(
+    [
+        T.StructField("client_id", T.StringType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("rank", T.LongType()),
+    ]
+)
+
+# Upper bound on the first-k table shipped to the state function.
+MAX_FIRST_K_ROWS = 2_000_000
+
+
+def first_k_by_category(plan: CampaignPlan, k: int) -> dict[str, list[str]]:
+    """The first ``k`` promoted ids of each category, collected under a checked bound."""
+    promo = plan.promoted_categories.where(F.col("category").isNotNull())
+    first = promo.withColumn("_pos", F.row_number().over(Window.partitionBy("category").orderBy("item_id"))).where(
+        F.col("_pos") <= k
+    )
+    rows = first.select("category", "item_id").limit(MAX_FIRST_K_ROWS + 1).collect()
+    if len(rows) > MAX_FIRST_K_ROWS:
+        raise ValueError("too many promoted categories to keep lists in streaming state")
+    out: dict[str, list[str]] = {}
+    for r in rows:
+        out.setdefault(r.category, []).append(r.item_id)
+    return {c: sorted(items) for c, items in out.items()}
+
+
+def scoring_lines(lines: DataFrame, plan: CampaignPlan) -> DataFrame:
+    """Audience window lines that can move a score: invoiced, and promoted or in a promoted category.
+
+    Adds the line's catalogue ``category`` and a ``promoted`` flag; the
+    catalogue, audience and promotion are static lookups.
+    """
+    p = plan.params
+    promoted = plan.promoted.withColumn("promoted", F.lit(True))
+    promo_cats = plan.promoted_categories.where(F.col("category").isNotNull()).select("category").distinct()
+    promo_cats = promo_cats.withColumn("promoted_category", F.lit(True))
+    tagged = (
+        lines.where(in_window("invoice_date", p.start, p.end) & F.col("invoice_id").isNotNull())
+        .select(F.col("invoice_account").alias("client_id"), "item_id")
+        .join(plan.audience.select("client_id"), "client_id", "left_semi")
+        .join(plan.inventory_items.select("item_id", "category"), "item_id", "left")
+        .join(promoted, "item_id", "left")
+        .join(promo_cats, "category", "left")
+    )
+    return tagged.where(F.col("promoted").isNotNull() | F.col("promoted_category").isNotNull()).select(
+        "client_id",
+        "item_id",
+        "category",
+        F.coalesce(F.col("promoted"), F.lit(False)).alias("promoted"),
+        F.coalesce(F.col("promoted_category"), F.lit(False)).alias("promoted_category"),
+    )
+
+
+def rank_client(
+    item_counts: dict[str, int],
+    item_categories: dict[str, str | None],
+    category_counts: dict[str, int],
+    first_k: dict[str, list[str]],
+    params: CampaignParams,
+) -> list[tuple[str, int]]:
+    """One client's top-``k`` ``(item_id, rank)`` from its counts (same rules as the batch plan)."""
+    item_aff: dict[str, float] = {}
+    if item_counts:
+        top = max(item_counts.values())
+        item_aff = {i: float(c) / float(top) for i, c in item_counts.items()}
+    cat_aff: dict[str, float] = {}
+    if category_counts:
+        top = max(category_counts.values())
+        cat_aff = {g: float(c) / float(top) for g, c in category_counts.items()}
+    scores: dict[str, float] = {}
+    for g, a in cat_aff.items():
+        for item in first_k.get(g, []):
+            scores[item] = params.category_weight * a
+    for item, a in item_aff.items():
+        g = item_categories.get(item)
+        c = cat_aff.get(g, 0.0) if g is not None else 0.0
+        scores[item] = params.item_weight * a + params.category_weight * c
+    ordered = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[: params.k]
+    return [(item, pos) for pos, (item, _) in enumerate(ordered, start=1)]
+
+
+def _update_function(first_k: dict[str, list[str]], params: CampaignParams):
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        (client_id,) = key
+        items: dict[str, int] = {}
+        item_cats: dict[str, str | None] = {}
+        cats: dict[str, int] = {}
+        if state.exists:
+            s = state.get
+            items = dict(zip(s[0], s[2]))
+            item_cats = dict(zip(s[0], s[1]))
+            cats = dict(zip(s[3], s[4]))
+        for pdf in batches:
+            promoted = pdf[pdf["promoted"]]
+            for item, n in promoted.groupby("item_id").size().items():
+                items[item] = items.get(item, 0) + int(n)
+            for item, cat in zip(promoted["item_id"], promoted["category"]):
+                item_cats[item] = None if pd.isna(cat) else cat
+            in_cat = pdf[pdf["promoted_category"]]
+            for cat, n in in_cat.groupby("category").size().items():
+                cats[cat] = cats.get(cat, 0) + int(n)
+        names = sorted(items)
+        cat_names = sorted(cats)
+        state.update(
+            (
+                names,
+                [item_cats.get(i) for i in names],
+                [items[i] for i in names],
+                cat_names,
+                [cats[c] for c in cat_names],
+            )
+        )
+        ranked = rank_client(items, item_cats, cats, first_k, params)
+        yield pd.DataFrame(
+            {"client_id": [client_id] * len(ranked), "product_id": [i for i, _ in ranked], "rank": [r for _, r in ranked]}
+        )
+
+    return update
+
+
+def client_lists_stream(lines: DataFrame, plan: CampaignPlan) -> DataFrame:
+    """Streaming full lists of every client with new scoring lines in a batch (update mode)."""
+    first_k = first_k_by_category(plan, plan.params.k)
+    return (
+        scoring_lines(lines, plan)
+        .groupBy("client_id")
+        .applyInPandasWithState(
+            _update_function(first_k, plan.params),
+            LIST_ROWS,
+            STATE,
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def _list_log_writer(log_path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(log_path)
+        )
+
+    return write
+
+
+def start_client_lists(
+    lines: DataFrame, plan: CampaignPlan, log_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Run the keyed list state; each batch's new lists go to ``log_path`` under its batch id."""
+    writer = (
+        client_lists_stream(lines, plan)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_list_log_writer(log_path))
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def current_lists(spark, log_path: str, params: CampaignParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each client's latest list from the log, in the campaign table layout."""
+    log = spark.read.parquet(log_path)
+    newest = log.groupBy("client_id").agg(F.max("batch_id").alias("batch_id"))
+    rows = log.join(newest, ["client_id", "batch_id"])
+    return rows.select(
+        "client_id",
+        "product_id",
+        F.lit(params.campaign_id).cast("string").alias("campaign_id"),
+        F.lit(None).cast("decimal(18,2)").alias("price"),
+        F.col("rank").cast("double").alias("score"),
+        F.lit(0).cast("int").alias("sent"),
+        F.lit(None).cast("string").alias("unit"),
+    )
