@@ -79,7 +79,10 @@ def item_history(base: DataFrame, promoted: DataFrame) -> DataFrame:
     ``base`` comes from :func:`audience_item_totals`; ``promoted`` is a set of
     ``item_id``. Items missing from the catalogue still count.
     """
-    sold = base.join(promoted.select("item_id"), "item_id", "left_semi").select(
+    # ``promoted`` is a set, so an inner join keeps each total once. Unlike a
+    # semi join it is not pushed below the aggregate in ``base``, so the item
+    # and category signals share one scan and aggregate of the lines.
+    sold = base.join(promoted.select("item_id").distinct(), "item_id").select(
         "item_id", "client_id", "revenue", "line_count", "qty"
     )
     return promoted.select("item_id").join(sold, "item_id", "left").select(

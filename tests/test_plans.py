@@ -28,3 +28,12 @@ def test_lines_scan_reads_only_needed_columns(spark):
 def test_as_of_filter_reaches_scan(spark):
     text = _plan_text(queries.campaign_as_of(spark, scale_dir()))
     assert "LessThanOrEqual(loaded_at" in text
+
+
+def test_flagship_reads_the_lines_once(spark):
+    df = queries.campaign_recommendations(spark, scale_dir())
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in plan
+    assert final.count("invoice_lines.parquet") == 1  # both signals share one scan and aggregate
