@@ -37,7 +37,13 @@ class CampaignPlan:
     totals: DataFrame | None = None
 
     @classmethod
-    def from_tables(cls, tables: SourceTables, params: CampaignParams = DEFAULT_PARAMS, audience: DataFrame | None = None, lines: DataFrame | None = None) -> "CampaignPlan":
+    def from_tables(
+        cls,
+        tables: SourceTables,
+        params: CampaignParams = DEFAULT_PARAMS,
+        audience: DataFrame | None = None,
+        lines: DataFrame | None = None,
+    ) -> "CampaignPlan":
         """Plan over a warehouse folder; the audience defaults to the mailing list."""
         return cls(
             lines=lines if lines is not None else tables.invoice_lines,
@@ -50,12 +56,10 @@ class CampaignPlan:
     def with_materialised_totals(self) -> "CampaignPlan":
         """The same plan reading a checkpointed copy of the client-item totals.
 
-        Left lazy, the item and category signals each scan and aggregate the
-        invoice lines (the optimizer pushes the promotion filter below the item
-        signal's aggregate, so the two scans differ). A job that needs both
-        signals computes the totals once into the reliable checkpoint folder
-        instead; the copy is far smaller than the lines and survives the loss
-        of executors.
+        Within one action both signals already share one scan and aggregate of
+        the lines. Use this when several separate actions (e.g. the lists and
+        the full ranking and histories) run on the same totals: the copy is
+        far smaller than the lines and survives the loss of executors.
         """
         return CampaignPlan(
             lines=None,
