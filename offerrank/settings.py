@@ -39,10 +39,18 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def build_session(app_name: str = "offerrank", master: str | None = None, **conf) -> SparkSession:
-    """A session configured for this library: UTC, AQE with skew handling.
-
-    Cluster deployments normally pass ``master=None`` and their own
-    ``spark.sql.shuffle.partitions`` / ``spark.checkpoint.dir``.
+    """A session configured for this library.
+
+    * UTC session time (load instants and invoice days are compared in UTC);
+    * AQE on: partitions are coalesced to ``advisoryPartitionSizeInBytes``
+      rather than to the core count, broadcasts are re-decided from measured
+      sizes, and skewed join partitions (a large distributor's rows) are split;
+    * RocksDB for streaming state, so per-client list state can exceed memory.
+
+    Settings passed in ``conf`` win. On a cluster, set
+    ``spark.sql.shuffle.partitions`` to about the largest shuffle divided by
+    128 MB (AQE coalesces smaller stages) and ``spark.checkpoint.dir`` to a
+    shared folder; the library reads the latter for staging and checkpoints.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -51,7 +59,12 @@ def build_session(app_name: str = "offerrank", master: str | None = None, **conf
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)
