@@ -51,3 +51,29 @@ def invoice_lines_categorised(lines: DataFrame, inventory_items: DataFrame, prom
             F.coalesce(F.col("_promoted"), F.lit(False)).alias("promoted"),
         )
     )
+
+
+def campaign_rank_stability(published: DataFrame, previous_campaign_id: str, current_campaign_id: str) -> DataFrame:
+    """Per client, how much its list changed between two published campaigns.
+
+    ``kept`` pairs are in both lists, ``added`` only in the current one,
+    ``removed`` only in the previous one; ``rank_shift`` sums ``|old - new|``
+    over kept pairs (0 when none). A pair stored more than once in a campaign
+    takes its smallest score, as in :func:`campaign_diff`.
+    """
+
+    def pairs(campaign_id: str, name: str) -> DataFrame:
+        return (
+            published.where(F.col("campaign_id") == F.lit(campaign_id))
+            .groupBy("client_id", "product_id")
+            .agg(F.min("score").alias(name))
+        )
+
+    both = pairs(previous_campaign_id, "old").join(pairs(current_campaign_id, "new"), ["client_id", "product_id"], "full")
+    kept = F.col("old").isNotNull() & F.col("new").isNotNull()
+    return both.groupBy("client_id").agg(
+        F.count(F.when(kept, 1)).alias("kept"),
+        F.count(F.when(F.col("old").isNull(), 1)).alias("added"),
+        F.count(F.when(F.col("new").isNull(), 1)).alias("removed"),
+        F.coalesce(F.sum(F.when(kept, F.abs(F.col("old") - F.col("new")))), F.lit(0.0)).alias("rank_shift"),
+    )

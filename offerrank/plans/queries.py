@@ -304,3 +304,14 @@ def campaign_all_promotions_summary(spark: SparkSession, tables_dir: str) -> Dat
 
     t = SourceTables(spark, tables_dir)
     return all_promotions_summary(campaign_all_promotions(spark, tables_dir), t.item_group_members)
+
+
+def campaign_rank_stability(
+    spark: SparkSession,
+    tables_dir: str,
+    previous_campaign_id: str = "2025SUMMERLIST",
+    current_campaign_id: str = "2025AUTUMNLIST",
+) -> DataFrame:
+    """List churn per client between two consecutive published campaigns."""
+    t = SourceTables(spark, tables_dir)
+    return compare.campaign_rank_stability(t.published_offers, previous_campaign_id, current_campaign_id)
