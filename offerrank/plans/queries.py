@@ -315,3 +315,22 @@ def campaign_rank_stability(
     """List churn per client between two consecutive published campaigns."""
     t = SourceTables(spark, tables_dir)
     return compare.campaign_rank_stability(t.published_offers, previous_campaign_id, current_campaign_id)
+
+
+def category_affinity_drift(
+    spark: SparkSession,
+    tables_dir: str,
+    before: tuple[str, str] = ("2024-01-01", "2024-12-31"),
+    after: tuple[str, str] = ("2025-01-01", "2025-12-31"),
+) -> DataFrame:
+    """Change of each client's promoted-category affinity between two date windows."""
+    import datetime as dt
+
+    def affinity(window: tuple[str, str], name: str) -> DataFrame:
+        start, end = (dt.date.fromisoformat(d) for d in window)
+        plan = _plan(spark, tables_dir, start=start, end=end)
+        return plan.client_category_affinity.select("client_id", "category", F.col("affinity").alias(name))
+
+    both = affinity(before, "affinity_before").join(affinity(after, "affinity_after"), ["client_id", "category"], "full")
+    change = F.coalesce(F.col("affinity_after"), F.lit(0.0)) - F.coalesce(F.col("affinity_before"), F.lit(0.0))
+    return both.select("client_id", "category", "affinity_before", "affinity_after", change.alias("change"))
