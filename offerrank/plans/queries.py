@@ -334,3 +334,37 @@ def category_affinity_drift(
     both = affinity(before, "affinity_before").join(affinity(after, "affinity_after"), ["client_id", "category"], "full")
     change = F.coalesce(F.col("affinity_after"), F.lit(0.0)) - F.coalesce(F.col("affinity_before"), F.lit(0.0))
     return both.select("client_id", "category", "affinity_before", "affinity_after", change.alias("change"))
+
+
+def client_list_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each published pair, which signal placed it and the client's counts behind it.
+
+    ``signal`` is ``item`` (bought, no category count), ``category`` (only the
+    category was bought) or ``both``; ``item_lines`` and ``category_lines`` are
+    the invoiced line counts behind the two affinities.
+    """
+    plan = _plan(spark, tables_dir)
+    top = plan.top_ranking()
+    item_counts = plan.item_affinity.select("client_id", "item_id", F.col("line_count").alias("item_lines"))
+    category_counts = plan.client_category_affinity.select(
+        "client_id", "category", F.col("line_count").alias("category_lines")
+    )
+    signal = (
+        F.when(F.col("affinity_item").isNotNull() & F.col("affinity_category").isNotNull(), F.lit("both"))
+        .when(F.col("affinity_item").isNotNull(), F.lit("item"))
+        .otherwise(F.lit("category"))
+    )
+    return (
+        top.join(item_counts, ["client_id", "item_id"], "left")
+        .join(plan.promoted_categories, "item_id", "left")
+        .join(category_counts, ["client_id", "category"], "left")
+        .select(
+            "client_id",
+            F.col("item_id").alias("product_id"),
+            F.col("rank").cast("double").alias("score"),
+            signal.alias("signal"),
+            "item_lines",
+            "category",
+            "category_lines",
+        )
+    )
