@@ -37,7 +37,7 @@ class IncrementalCampaign:
         audience: DataFrame,
         params: CampaignParams = DEFAULT_PARAMS,
         campaign_table=None,
-        buckets: int = 64,
+        buckets: int = 8,
     ):
         self.spark = spark
         self.refresher = CampaignRefresher(

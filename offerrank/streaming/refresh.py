@@ -74,7 +74,7 @@ class CampaignRefresher:
         audience: DataFrame,
         params: CampaignParams = DEFAULT_PARAMS,
         campaign_table=None,
-        buckets: int = 64,
+        buckets: int = 8,
     ):
         self.spark = spark
         self.inventory_items = inventory_items

@@ -89,7 +89,7 @@ class BucketedVersions:
     no data row falls in it; readers drop the marker.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType], buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType], buckets: int = 8):
         self.spark = spark
         self.root = root
         self.schemas = schemas
