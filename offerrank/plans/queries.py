@@ -368,3 +368,19 @@ def client_list_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
             "category_lines",
         )
     )
+
+
+def region_category_reach(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Per sales region and promoted category: audience clients with category affinity >= ``threshold``.
+
+    A client without a region row, or with a null region code, counts under a
+    null region.
+    """
+    t = SourceTables(spark, tables_dir)
+    affinities = _plan(spark, tables_dir).client_category_affinity.where(F.col("affinity") >= F.lit(threshold))
+    regions = t.account_regions.select(F.col("account_num").alias("client_id"), "region_code")
+    return (
+        affinities.join(regions, "client_id", "left")
+        .groupBy("region_code", "category")
+        .agg(F.count_distinct("client_id").alias("clients"))
+    )
