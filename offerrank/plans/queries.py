@@ -384,3 +384,22 @@ def region_category_reach(spark: SparkSession, tables_dir: str, threshold: float
         .groupBy("region_code", "category")
         .agg(F.count_distinct("client_id").alias("clients"))
     )
+
+
+def client_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoiced line counts per audience client, promoted category and calendar quarter of the window.
+
+    ``quarter_start`` is the first day of the quarter; only quarters with at
+    least one invoiced line appear.
+    """
+    t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
+    plan = _plan(spark, tables_dir)
+    cats = plan.promoted_categories.where(F.col("category").isNotNull()).select("category").distinct()
+    lines = history.window_lines(t.invoice_lines, p.start, p.end).where(F.col("invoice_id").isNotNull())
+    audience_lines = lines.select(
+        F.col("invoice_account").alias("client_id"), "item_id", F.trunc("invoice_date", "quarter").alias("quarter_start")
+    ).join(plan.audience, "client_id", "left_semi")
+    tagged = audience_lines.join(t.inventory_items.select("item_id", "category"), "item_id").join(
+        cats, "category", "left_semi"
+    )
+    return tagged.groupBy("client_id", "category", "quarter_start").agg(F.count(F.lit(1)).alias("line_count"))
