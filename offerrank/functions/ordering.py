@@ -26,5 +26,6 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # ``offsets`` has one row per partition of the sort, so its size is bounded.
-    out = tagged.join(F.broadcast(offsets), "_part").withColumn(name, (F.col("_offset") + F.col("_idx") + 1).cast("long"))
+    position = (F.col("_offset") + F.col("_idx") + 1).cast("long")
+    out = tagged.join(F.broadcast(offsets), "_part").withColumn(name, position)
     return out.drop("_mid", "_part", "_idx", "_offset")

@@ -21,16 +21,21 @@ def campaign_diff(published: DataFrame, previous_campaign_id: str, new: DataFram
         .agg(F.min("score").alias("old_score"))
     )
     cur = new.select("client_id", "product_id", F.col("score").alias("new_score"))
-    both = old.withColumn("_old", F.lit(True)).join(cur.withColumn("_new", F.lit(True)), ["client_id", "product_id"], "full")
+    both = old.withColumn("_old", F.lit(True)).join(
+        cur.withColumn("_new", F.lit(True)), ["client_id", "product_id"], "full"
+    )
     status = (
-        F.when(F.col("_old").isNull(), F.lit("added")).when(F.col("_new").isNull(), F.lit("removed")).otherwise(F.lit("kept"))
+        F.when(F.col("_old").isNull(), F.lit("added"))
+        .when(F.col("_new").isNull(), F.lit("removed"))
+        .otherwise(F.lit("kept"))
     )
     return both.select("client_id", "product_id", status.alias("status"), "old_score", "new_score")
 
 
 def revenue_scaling(totals: DataFrame) -> DataFrame:
     """Client-item revenues divided by the client's largest absolute revenue (returns are negative)."""
-    scaled = scale_by_group_max_abs(totals.select("invoice_account", "item_id", "revenue"), "revenue", "invoice_account", "scaled")
+    revenues = totals.select("invoice_account", "item_id", "revenue")
+    scaled = scale_by_group_max_abs(revenues, "revenue", "invoice_account", "scaled")
     return scaled.select("invoice_account", "item_id", "revenue", "scaled")
 
 
@@ -69,7 +74,9 @@ def campaign_rank_stability(published: DataFrame, previous_campaign_id: str, cur
             .agg(F.min("score").alias(name))
         )
 
-    both = pairs(previous_campaign_id, "old").join(pairs(current_campaign_id, "new"), ["client_id", "product_id"], "full")
+    both = pairs(previous_campaign_id, "old").join(
+        pairs(current_campaign_id, "new"), ["client_id", "product_id"], "full"
+    )
     kept = F.col("old").isNotNull() & F.col("new").isNotNull()
     return both.groupBy("client_id").agg(
         F.count(F.when(kept, 1)).alias("kept"),

@@ -53,7 +53,9 @@ def merge_signals(item_aff: DataFrame, category_aff: DataFrame) -> DataFrame:
     return i.join(c, ["client_id", "item_id"], "full")
 
 
-def blended_ranking(item_aff: DataFrame, category_aff: DataFrame, item_weight: float, category_weight: float) -> DataFrame:
+def blended_ranking(
+    item_aff: DataFrame, category_aff: DataFrame, item_weight: float, category_weight: float
+) -> DataFrame:
     """Every candidate pair with both affinities, the blended score and its rank."""
     merged = blend(merge_signals(item_aff, category_aff), item_weight, category_weight)
     return rank_within_client(merged)

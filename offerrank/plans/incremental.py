@@ -69,7 +69,8 @@ class IncrementalCampaign:
             through = self.spark.range(1).select(utc_instant(upto).alias("loaded_through"))
         else:
             seen = new.agg(F.max("loaded_at").alias("loaded_through"))
-            through = seen.select(F.coalesce(F.col("loaded_through"), F.lit(mark).cast("timestamp")).alias("loaded_through"))
+            kept_mark = F.lit(mark).cast("timestamp")
+            through = seen.select(F.coalesce(F.col("loaded_through"), kept_mark).alias("loaded_through"))
         version = 0 if previous is None else previous + 1
         self.refresher.apply(new, version, previous, before_commit=lambda: self.marks.write(through, version))
         return version

@@ -275,7 +275,9 @@ def invoice_lines_load(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def campaign_incremental_refresh(
-    spark: SparkSession, tables_dir: str, marks: tuple[str | None, ...] = ("2025-06-30T00:00:00+00:00", "2026-01-01T00:00:00+00:00", None)
+    spark: SparkSession,
+    tables_dir: str,
+    marks: tuple[str | None, ...] = ("2025-06-30T00:00:00+00:00", "2026-01-01T00:00:00+00:00", None),
 ) -> DataFrame:
     """Saved state as of the first mark, then refreshed up to each later mark (None = all loaded lines)."""
     from offerrank.plans.incremental import IncrementalCampaign
@@ -283,7 +285,11 @@ def campaign_incremental_refresh(
 
     t = SourceTables(spark, tables_dir)
     job = IncrementalCampaign(
-        spark, shared_dir(spark, "incremental"), t.inventory_items, t.item_group_members, aud.distinct_audience(t.mailing_list)
+        spark,
+        shared_dir(spark, "incremental"),
+        t.inventory_items,
+        t.item_group_members,
+        aud.distinct_audience(t.mailing_list),
     )
     for mark in marks:
         job.refresh(t.invoice_lines, mark)
@@ -331,7 +337,9 @@ def category_affinity_drift(
         plan = _plan(spark, tables_dir, start=start, end=end)
         return plan.client_category_affinity.select("client_id", "category", F.col("affinity").alias(name))
 
-    both = affinity(before, "affinity_before").join(affinity(after, "affinity_after"), ["client_id", "category"], "full")
+    both = affinity(before, "affinity_before").join(
+        affinity(after, "affinity_after"), ["client_id", "category"], "full"
+    )
     change = F.coalesce(F.col("affinity_after"), F.lit(0.0)) - F.coalesce(F.col("affinity_before"), F.lit(0.0))
     return both.select("client_id", "category", "affinity_before", "affinity_after", change.alias("change"))
 
@@ -397,7 +405,9 @@ def client_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     cats = plan.promoted_categories.where(F.col("category").isNotNull()).select("category").distinct()
     lines = history.window_lines(t.invoice_lines, p.start, p.end).where(F.col("invoice_id").isNotNull())
     audience_lines = lines.select(
-        F.col("invoice_account").alias("client_id"), "item_id", F.trunc("invoice_date", "quarter").alias("quarter_start")
+        F.col("invoice_account").alias("client_id"),
+        "item_id",
+        F.trunc("invoice_date", "quarter").alias("quarter_start"),
     ).join(plan.audience, "client_id", "left_semi")
     tagged = audience_lines.join(t.inventory_items.select("item_id", "category"), "item_id").join(
         cats, "category", "left_semi"

@@ -19,7 +19,9 @@ _RULE_AUDIENCE = """audience AS (
     WHERE company = 'nor' AND cust_class IN ('DST', 'KEY', 'A', 'B') AND price_group = 'WHOLESALE'
       AND email LIKE '%@%'),"""
 
-_AS_OF_LINES = "FROM (SELECT * FROM invoice_lines WHERE loaded_at <= TIMESTAMPTZ '2025-06-30 00:00:00+00') AS invoice_lines"
+_AS_OF_LINES = (
+    "FROM (SELECT * FROM invoice_lines WHERE loaded_at <= TIMESTAMPTZ '2025-06-30 00:00:00+00') AS invoice_lines"
+)
 
 
 def _base_variants() -> dict[str, str]:

@@ -156,7 +156,11 @@ def _update_function(first_k: dict[str, list[str]], params: CampaignParams):
         )
         ranked = rank_client(items, item_cats, cats, first_k, params)
         yield pd.DataFrame(
-            {"client_id": [client_id] * len(ranked), "product_id": [i for i, _ in ranked], "rank": [r for _, r in ranked]}
+            {
+                "client_id": [client_id] * len(ranked),
+                "product_id": [i for i, _ in ranked],
+                "rank": [r for _, r in ranked],
+            }
         )
 
     return update
