@@ -40,6 +40,18 @@ def in_window(date_col: str, start: dt.date, end: dt.date) -> Column:
     return F.col(date_col).between(date_literal(start), date_literal(end))
 
 
+def quarters_back_start(day: dt.date, quarters: int) -> dt.date:
+    """First day of the last ``quarters`` calendar quarters up to ``day``.
+
+    ``quarters_back_start(date(2025, 12, 31), 2)`` is 2025-07-01: the quarter
+    holding ``day`` and the one before it.
+    """
+    if quarters < 1:
+        raise ValueError("quarters must be at least 1")
+    months = day.year * 12 + (day.month - 1) // 3 * 3 - 3 * (quarters - 1)
+    return dt.date(months // 12, months % 12 + 1, 1)
+
+
 def canonical_item(col: str | Column) -> Column:
     """Upper-cased, blank-trimmed form of an item code."""
     c = F.col(col) if isinstance(col, str) else col

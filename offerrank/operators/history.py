@@ -118,6 +118,53 @@ def category_history(category_totals: DataFrame, promoted_categories: DataFrame)
     )
 
 
+def lapsed_category_buyers(
+    lines: DataFrame,
+    audience: DataFrame,
+    catalogue: DataFrame,
+    categories: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    recent_start: dt.date,
+) -> DataFrame:
+    """Audience clients who bought in a category before ``recent_start`` and not since.
+
+    Returns ``(client_id, category, line_count, last_invoice_date)`` for every
+    audience client and category of ``categories`` (a set of ``category``)
+    with invoiced window lines before ``recent_start`` and none from
+    ``recent_start`` to ``end``: a win-back list. ``line_count`` counts those
+    earlier lines and ``last_invoice_date`` is the latest of them. Lines
+    without an invoice id do not count either way; ``catalogue`` maps
+    ``item_id`` to ``category`` and items missing from it are skipped.
+
+    Lines are reduced to one row per client and item before the catalogue
+    lookup, so the joins and the final roll-up work on aggregates.
+    """
+    wl = (
+        window_lines(lines, start, end)
+        .where(F.col("invoice_id").isNotNull())
+        .select(F.col("invoice_account").alias("client_id"), "item_id", "invoice_date")
+    )
+    aud = audience.select("client_id")
+    small = bounded_broadcast(aud)
+    if small is not aud:
+        wl = wl.join(small, "client_id", "left_semi")
+    per_item = wl.groupBy("client_id", "item_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.max("invoice_date").alias("last_invoice_date")
+    )
+    if small is aud:
+        per_item = per_item.join(aud, "client_id", "left_semi")
+    wanted = categories.where(F.col("category").isNotNull()).select("category").distinct()
+    tagged = per_item.join(catalogue.select("item_id", "category"), "item_id").join(wanted, "category", "left_semi")
+    per_category = tagged.groupBy("client_id", "category").agg(
+        F.sum("line_count").cast("long").alias("line_count"),
+        F.max("last_invoice_date").alias("last_invoice_date"),
+    )
+    return per_category.where(F.col("last_invoice_date") < F.lit(recent_start)).select(
+        "client_id", "category", "line_count", "last_invoice_date"
+    )
+
+
 def ordered_by_item(df: DataFrame) -> DataFrame:
     """A history sorted by item, then client, for presentation of a final result.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from offerrank.operators import audience as aud
 from offerrank.operators import approx, compare, history, promotion, quality, reports
+from offerrank.functions.columns import quarters_back_start
 from offerrank.plans.campaign import CampaignPlan
 from offerrank.settings import DEFAULT_PARAMS
 from offerrank.sources.tables import SourceTables
@@ -413,3 +414,24 @@ def client_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         cats, "category", "left_semi"
     )
     return tagged.groupBy("client_id", "category", "quarter_start").agg(F.count(F.lit(1)).alias("line_count"))
+
+
+def lapsed_buyers(spark: SparkSession, tables_dir: str, recent_quarters: int = 2) -> DataFrame:
+    """Win-back list: audience clients who stopped buying in a promoted category.
+
+    Per audience client and category of the promotion: invoiced lines in the
+    window before its last ``recent_quarters`` calendar quarters, and none in
+    those quarters. ``line_count`` and ``last_invoice_date`` describe the
+    earlier lines.
+    """
+    t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
+    plan = _plan(spark, tables_dir)
+    return history.lapsed_category_buyers(
+        t.invoice_lines,
+        plan.audience,
+        promotion.catalogue_categories(t.inventory_items),
+        plan.promoted_categories,
+        p.start,
+        p.end,
+        quarters_back_start(p.end, recent_quarters),
+    )
