@@ -165,6 +165,46 @@ def lapsed_category_buyers(
     )
 
 
+def client_rfm(lines: DataFrame, audience: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Recency, frequency and monetary value of each audience client over the window.
+
+    Returns ``(client_id, last_invoice_date, recency_days, invoices, lines,
+    revenue)`` for audience clients with at least one invoiced window line:
+    the latest invoice day, days from it to ``end``, distinct invoices, lines
+    and their summed amount (returns included). Lines without an invoice id
+    do not count.
+
+    The distinct invoice count is planned as a two-step aggregate keyed by
+    client and invoice first, so one account with a large share of all lines
+    is spread over many tasks before its per-client row is merged.
+    """
+    wl = (
+        window_lines(lines, start, end)
+        .where(F.col("invoice_id").isNotNull())
+        .select(F.col("invoice_account").alias("client_id"), "invoice_id", "invoice_date", "line_amount")
+    )
+    aud = audience.select("client_id")
+    small = bounded_broadcast(aud)
+    if small is not aud:
+        wl = wl.join(small, "client_id", "left_semi")
+    out = wl.groupBy("client_id").agg(
+        F.max("invoice_date").alias("last_invoice_date"),
+        F.count_distinct("invoice_id").alias("invoices"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("line_amount").cast(TOTAL_TYPE).alias("revenue"),
+    )
+    if small is aud:
+        out = out.join(aud, "client_id", "left_semi")
+    return out.select(
+        "client_id",
+        "last_invoice_date",
+        F.datediff(F.lit(end), F.col("last_invoice_date")).alias("recency_days"),
+        "invoices",
+        "lines",
+        "revenue",
+    )
+
+
 def ordered_by_item(df: DataFrame) -> DataFrame:
     """A history sorted by item, then client, for presentation of a final result.
 

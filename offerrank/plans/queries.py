@@ -435,3 +435,9 @@ def lapsed_buyers(spark: SparkSession, tables_dir: str, recent_quarters: int = 2
         p.end,
         quarters_back_start(p.end, recent_quarters),
     )
+
+
+def client_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency (days to the window end), frequency (invoices, lines) and revenue per audience client."""
+    t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
+    return history.client_rfm(t.invoice_lines, _plan(spark, tables_dir).audience, p.start, p.end)
