@@ -205,6 +205,45 @@ def client_rfm(lines: DataFrame, audience: DataFrame, start: dt.date, end: dt.da
     )
 
 
+def item_repeat_buyers(
+    lines: DataFrame, audience: DataFrame, promoted: DataFrame, start: dt.date, end: dt.date
+) -> DataFrame:
+    """Buyers and repeat buyers of each promoted item among the audience.
+
+    Returns ``(item_id, buyers, repeat_buyers, repeat_rate)`` for every item of
+    ``promoted`` (a set of ``item_id``): audience clients with an invoiced
+    window line of the item, those with two or more distinct invoices of it,
+    and their ratio (null for an unsold item, which keeps a row with zero
+    buyers). Lines without an invoice id do not count.
+    """
+    items = promoted.select("item_id").distinct()
+    wl = (
+        window_lines(lines, start, end)
+        .where(F.col("invoice_id").isNotNull())
+        .select(F.col("invoice_account").alias("client_id"), "item_id", "invoice_id")
+        .join(items, "item_id", "left_semi")
+    )
+    aud = audience.select("client_id")
+    small = bounded_broadcast(aud)
+    if small is not aud:
+        wl = wl.join(small, "client_id", "left_semi")
+    per_client = wl.groupBy("item_id", "client_id").agg(F.count_distinct("invoice_id").alias("invoices"))
+    if small is aud:
+        per_client = per_client.join(aud, "client_id", "left_semi")
+    per_item = per_client.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("invoices") >= 2, True)).alias("repeat_buyers"),
+    )
+    out = items.join(per_item, "item_id", "left").select(
+        "item_id",
+        F.coalesce("buyers", F.lit(0)).alias("buyers"),
+        F.coalesce("repeat_buyers", F.lit(0)).alias("repeat_buyers"),
+    )
+    return out.withColumn(
+        "repeat_rate", F.when(F.col("buyers") > 0, F.col("repeat_buyers") / F.col("buyers"))
+    )
+
+
 def ordered_by_item(df: DataFrame) -> DataFrame:
     """A history sorted by item, then client, for presentation of a final result.
 

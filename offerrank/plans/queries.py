@@ -441,3 +441,10 @@ def client_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency (days to the window end), frequency (invoices, lines) and revenue per audience client."""
     t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
     return history.client_rfm(t.invoice_lines, _plan(spark, tables_dir).audience, p.start, p.end)
+
+
+def item_repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per promoted item: audience buyers, repeat buyers (two or more invoices) and their ratio."""
+    t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
+    plan = _plan(spark, tables_dir)
+    return history.item_repeat_buyers(t.invoice_lines, plan.audience, plan.promoted, p.start, p.end)
