@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerrank.functions.columns import quarters_back_start
 from offerrank.operators import audience as aud
 from offerrank.operators import approx, compare, history, promotion, quality, reports
-from offerrank.functions.columns import quarters_back_start
 from offerrank.plans.campaign import CampaignPlan
 from offerrank.settings import DEFAULT_PARAMS
 from offerrank.sources.tables import SourceTables
@@ -448,3 +448,15 @@ def item_repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
     plan = _plan(spark, tables_dir)
     return history.item_repeat_buyers(t.invoice_lines, plan.audience, plan.promoted, p.start, p.end)
+
+
+def category_penetration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per promoted category: promoted items, audience buyers, audience size and the buyers' share."""
+    t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
+    plan = _plan(spark, tables_dir)
+    return reports.category_penetration(
+        history.window_lines(t.invoice_lines, p.start, p.end),
+        plan.audience,
+        promotion.catalogue_categories(t.inventory_items),
+        plan.promoted_categories,
+    )
