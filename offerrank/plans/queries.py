@@ -460,3 +460,13 @@ def category_penetration(spark: SparkSession, tables_dir: str) -> DataFrame:
         promotion.catalogue_categories(t.inventory_items),
         plan.promoted_categories,
     )
+
+
+def category_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per promoted category and calendar month: invoiced lines of all clients and the month's share."""
+    t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
+    return reports.category_seasonality(
+        history.window_lines(t.invoice_lines, p.start, p.end),
+        promotion.catalogue_categories(t.inventory_items),
+        _plan(spark, tables_dir).promoted_categories,
+    )
