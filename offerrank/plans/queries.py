@@ -470,3 +470,8 @@ def category_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
         promotion.catalogue_categories(t.inventory_items),
         _plan(spark, tables_dir).promoted_categories,
     )
+
+
+def client_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and revenue scores 1-5 by quintile of the audience clients with invoiced lines."""
+    return reports.rfm_scores(client_rfm(spark, tables_dir))

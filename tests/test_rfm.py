@@ -48,3 +48,55 @@ def test_client_rfm_matches_brute_force(spark):
         for c, v in per_client.items()
     }
     assert _rfm(spark, sales) == expected
+
+
+def _scores_brute_force(rows):
+    """Scores by the rule: cut at the value of rank ceil(p * n) of each measure."""
+    import math
+
+    from offerrank.operators.reports import RFM_QUANTILES
+
+    def cuts(values):
+        s = sorted(values)
+        return [s[max(math.ceil(q * len(s)), 1) - 1] for q in RFM_QUANTILES]
+
+    r = cuts([x[1] for x in rows])
+    f = cuts([x[2] for x in rows])
+    m = cuts([x[3] for x in rows])
+    return {
+        c: (5 - sum(rd > t for t in r), 1 + sum(inv > t for t in f), 1 + sum(rev > t for t in m))
+        for c, rd, inv, rev in rows
+    }
+
+
+def test_rfm_scores_match_the_quintile_rule(spark):
+    from offerrank.operators import reports
+
+    # Made-up profiles with ties on every measure.
+    rows = [
+        (f"c{i}", rd, inv, Decimal(rev))
+        for i, (rd, inv, rev) in enumerate(
+            [(0, 9, "500.00"), (3, 1, "-4.00"), (3, 1, "10.00"), (40, 2, "10.00"), (41, 5, "77.10"),
+             (120, 1, "0.00"), (365, 3, "12.50"), (700, 1, "3.00"), (5, 9, "900.00"), (10, 2, "10.00"),
+             (2000, 1, "1.00")]
+        )
+    ]
+    rfm = spark.createDataFrame(
+        [(c, None, rd, inv, inv, rev) for c, rd, inv, rev in rows],
+        "client_id string, last_invoice_date date, recency_days int, invoices bigint, lines bigint, "
+        "revenue decimal(28,2)",
+    ).repartition(3)
+    got = {r.client_id: (r.r_score, r.f_score, r.m_score) for r in reports.rfm_scores(rfm).collect()}
+    assert got == _scores_brute_force(rows)
+    assert all(1 <= s <= 5 for t in got.values() for s in t)
+
+
+def test_rfm_scores_on_shared_tables(spark):
+    from offerrank.plans import queries
+
+    from .conftest import scale_dir
+
+    df = queries.client_rfm_scores(spark, scale_dir("sf0.01"))
+    rows = [(r.client_id, r.recency_days, r.invoices, r.revenue) for r in df.collect()]
+    got = {r.client_id: (r.r_score, r.f_score, r.m_score) for r in df.collect()}
+    assert rows and got == _scores_brute_force(rows)
