@@ -221,15 +221,19 @@ def item_repeat_buyers(
         window_lines(lines, start, end)
         .where(F.col("invoice_id").isNotNull())
         .select(F.col("invoice_account").alias("client_id"), "item_id", "invoice_id")
-        .join(items, "item_id", "left_semi")
     )
-    aud = audience.select("client_id")
-    small = bounded_broadcast(aud)
-    if small is not aud:
-        wl = wl.join(small, "client_id", "left_semi")
+    # Each filter side is broadcast into the line scan when proven small, else
+    # semi-joined after the aggregate, so raw lines are never shuffled by it.
+    filters = []
+    for side, key in ((items, "item_id"), (audience.select("client_id"), "client_id")):
+        small = bounded_broadcast(side)
+        if small is side:
+            filters.append((side, key))
+        else:
+            wl = wl.join(small, key, "left_semi")
     per_client = wl.groupBy("item_id", "client_id").agg(F.count_distinct("invoice_id").alias("invoices"))
-    if small is aud:
-        per_client = per_client.join(aud, "client_id", "left_semi")
+    for side, key in filters:
+        per_client = per_client.join(side, key, "left_semi")
     per_item = per_client.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("buyers"),
         F.count(F.when(F.col("invoices") >= 2, True)).alias("repeat_buyers"),
