@@ -8,6 +8,7 @@ and the reports built from one plan read the invoice lines once per action.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -153,6 +154,35 @@ class CampaignPlan:
         """Each client's best ``k`` items in the seven-column campaign layout."""
         return ranking.campaign_layout(self.top_ranking(), self.params.campaign_id)
 
+    def win_back(self, recent_start: dt.date) -> DataFrame:
+        """Win-back lists in the campaign layout for clients who lapsed in a promoted category.
+
+        For each audience client, only the promoted items of categories the
+        client bought in before ``recent_start`` and not since (see
+        :func:`offerrank.operators.history.lapsed_category_buyers`) are
+        candidates. They keep their blended scores from the full ranking and
+        are ranked again, the best ``k`` per client. Restricting whole
+        categories keeps the top-k pruning exact.
+        """
+        p = self.params
+        lapsed = history.lapsed_category_buyers(
+            self.lines,
+            self.audience,
+            promotion.catalogue_categories(self.inventory_items),
+            self.promoted_categories,
+            p.start,
+            p.end,
+            recent_start,
+        ).select("client_id", "category")
+        item_aff = self.item_affinity.join(
+            self.promoted_categories.where(F.col("category").isNotNull()), "item_id"
+        ).join(lapsed, ["client_id", "category"], "left_semi")
+        category_aff = self.client_category_affinity.join(lapsed, ["client_id", "category"], "left_semi")
+        ranked = ranking.top_k_ranking(
+            item_aff, category_aff, self.promoted_categories, p.k, p.item_weight, p.category_weight
+        )
+        return ranking.campaign_layout(ranked, p.campaign_id)
+
 
 def recommendations_for(
     tables: SourceTables,

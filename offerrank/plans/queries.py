@@ -475,3 +475,8 @@ def category_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and revenue scores 1-5 by quintile of the audience clients with invoiced lines."""
     return reports.rfm_scores(client_rfm(spark, tables_dir))
+
+
+def campaign_win_back(spark: SparkSession, tables_dir: str, recent_quarters: int = 2) -> DataFrame:
+    """Campaign lists limited to each client's lapsed promoted categories (see :func:`lapsed_buyers`)."""
+    return _plan(spark, tables_dir).win_back(quarters_back_start(DEFAULT_PARAMS.end, recent_quarters))

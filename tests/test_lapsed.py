@@ -84,3 +84,26 @@ def test_lapsed_buyers_matches_brute_force(spark):
 )
 def test_quarters_back_start(day, quarters, expected):
     assert quarters_back_start(day, quarters) == expected
+
+
+@pytest.mark.parametrize("k", [1, 2, 96])
+def test_win_back_is_the_restricted_full_ranking(spark, k):
+    p = fixture.PARAMS.with_(k=k)
+    plan = fixture.plan(spark, params=p, sales=fixture.SALES + EXTRA_SALES)
+    recent = quarters_back_start(p.end, 2)
+    got = {(r.client_id, r.product_id): r.score for r in plan.win_back(recent).collect()}
+
+    lapsed = {(r.client_id, r.category) for r in _lapsed(spark, fixture.SALES + EXTRA_SALES).collect()}
+    category = {r.item_id: r.category for r in plan.promoted_categories.collect()}
+    per_client = {}
+    for r in plan.blended_ranking.collect():
+        if (r.client_id, category.get(r.item_id)) in lapsed:
+            per_client.setdefault(r.client_id, []).append((-r.blended_score, r.item_id))
+    expected = {
+        (c, item): float(n)
+        for c, rows in per_client.items()
+        for n, (_, item) in enumerate(sorted(rows), start=1)
+        if n <= k
+    }
+    assert got == expected
+    assert got
