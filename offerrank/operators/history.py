@@ -34,11 +34,14 @@ def window_lines(lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def _totals(grouped) -> DataFrame:
+    # ``last_invoice_date`` (latest day of an invoiced line) lets the lapse
+    # test reuse this aggregate; Spark prunes it wherever it is not read.
     return grouped.agg(
         F.sum("line_amount").alias("revenue"),
         F.count("invoice_id").alias("line_count"),
         F.sum("qty").alias("qty"),
         F.count(F.lit(1)).alias("lines"),
+        F.max(F.when(F.col("invoice_id").isNotNull(), F.col("invoice_date"))).alias("last_invoice_date"),
     )
 
 
@@ -48,7 +51,9 @@ def client_item_totals(lines: DataFrame, start: dt.date, end: dt.date) -> DataFr
     Covers every client; a null ``item_id`` forms its own group and ids are
     taken as stored. ``line_count`` counts lines with a non-null invoice id.
     """
-    wl = window_lines(lines, start, end).select("invoice_account", "item_id", "invoice_id", "line_amount", "qty")
+    wl = window_lines(lines, start, end).select(
+        "invoice_account", "item_id", "invoice_id", "line_amount", "qty", "invoice_date"
+    )
     return _totals(wl.groupBy("invoice_account", "item_id")).select(
         "invoice_account", "item_id", "revenue", "line_count", "qty", "lines"
     )
@@ -64,7 +69,7 @@ def audience_item_totals(
     aggregation runs first and the much smaller result is semi-joined.
     """
     wl = window_lines(lines, start, end).select(
-        F.col("invoice_account").alias("client_id"), "item_id", "invoice_id", "line_amount", "qty"
+        F.col("invoice_account").alias("client_id"), "item_id", "invoice_id", "line_amount", "qty", "invoice_date"
     )
     aud = audience.select("client_id")
     small = bounded_broadcast(aud)
@@ -154,8 +159,25 @@ def lapsed_category_buyers(
     )
     if small is aud:
         per_item = per_item.join(aud, "client_id", "left_semi")
+    return lapsed_from_item_totals(per_item, catalogue, categories, recent_start)
+
+
+def lapsed_from_item_totals(
+    item_totals: DataFrame, catalogue: DataFrame, categories: DataFrame, recent_start: dt.date
+) -> DataFrame:
+    """The lapse test of :func:`lapsed_category_buyers` on client-item totals.
+
+    ``item_totals`` holds ``client_id, item_id, line_count`` (invoiced window
+    lines) and ``last_invoice_date`` (latest day of one, null when none), as
+    :func:`audience_item_totals` returns, so a campaign plan can reuse the
+    aggregate it already has instead of reading the lines again.
+    """
     wanted = categories.where(F.col("category").isNotNull()).select("category").distinct()
-    tagged = per_item.join(catalogue.select("item_id", "category"), "item_id").join(wanted, "category", "left_semi")
+    tagged = (
+        item_totals.select("client_id", "item_id", "line_count", "last_invoice_date")
+        .join(catalogue.select("item_id", "category"), "item_id")
+        .join(wanted, "category", "left_semi")
+    )
     per_category = tagged.groupBy("client_id", "category").agg(
         F.sum("line_count").cast("long").alias("line_count"),
         F.max("last_invoice_date").alias("last_invoice_date"),

@@ -165,15 +165,18 @@ class CampaignPlan:
         categories keeps the top-k pruning exact.
         """
         p = self.params
-        lapsed = history.lapsed_category_buyers(
-            self.lines,
-            self.audience,
-            promotion.catalogue_categories(self.inventory_items),
-            self.promoted_categories,
-            p.start,
-            p.end,
-            recent_start,
-        ).select("client_id", "category")
+        catalogue = promotion.catalogue_categories(self.inventory_items)
+        if "last_invoice_date" in self.base.columns:
+            # The client-item aggregate carries each pair's last invoice day.
+            # On a plan with materialised totals the lapse test and both
+            # signals read that copy and no lines; on a lazy plan Spark prunes
+            # the aggregate per branch, so the lines are aggregated twice.
+            lapsed = history.lapsed_from_item_totals(self.base, catalogue, self.promoted_categories, recent_start)
+        else:
+            lapsed = history.lapsed_category_buyers(
+                self.lines, self.audience, catalogue, self.promoted_categories, p.start, p.end, recent_start
+            )
+        lapsed = lapsed.select("client_id", "category")
         item_aff = self.item_affinity.join(
             self.promoted_categories.where(F.col("category").isNotNull()), "item_id"
         ).join(lapsed, ["client_id", "category"], "left_semi")

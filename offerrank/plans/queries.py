@@ -478,5 +478,10 @@ def client_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_win_back(spark: SparkSession, tables_dir: str, recent_quarters: int = 2) -> DataFrame:
-    """Campaign lists limited to each client's lapsed promoted categories (see :func:`lapsed_buyers`)."""
-    return _plan(spark, tables_dir).win_back(quarters_back_start(DEFAULT_PARAMS.end, recent_quarters))
+    """Campaign lists limited to each client's lapsed promoted categories (see :func:`lapsed_buyers`).
+
+    The client-item totals are materialised first (one pass over the lines),
+    so the lapse test and both signals read that copy instead of the lines.
+    """
+    plan = _plan(spark, tables_dir).with_materialised_totals()
+    return plan.win_back(quarters_back_start(DEFAULT_PARAMS.end, recent_quarters))

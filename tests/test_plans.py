@@ -37,3 +37,12 @@ def test_flagship_reads_the_lines_once(spark):
     final = plan.split("== Initial Plan ==")[0]
     assert "isFinalPlan=true" in plan
     assert final.count("invoice_lines.parquet") == 1  # both signals share one scan and aggregate
+
+
+def test_win_back_reads_the_lines_once(spark):
+    df = queries.campaign_win_back(spark, scale_dir())
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in plan
+    assert final.count("invoice_lines.parquet") == 0  # signals and the lapse test read the materialised totals
