@@ -20,12 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerrank.llm.marks import Marks
 from offerrank.llm.scratch import Scratch
 from offerrank.llm.words import LETTERS_AND_DIGITS, Words, chunks, grams, mixed, sliding, words_of
 
 GRAM = 5
-FILTER_BITS = 27
-_BITMAP_BITS = 32768  # of each bitmap that Spark's bitmap functions build
 
 
 def fingerprints(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,23 +62,15 @@ _FOUND = pa.schema(
 _FOUND_SQL = "row long, id long, n_words long, fingerprint long, is_short boolean, at long, run array<binary>, before array<binary>, after array<binary>"
 
 
-def _found(window: int, lengths: list[int] | None, bits: Callable[[], np.ndarray] | None) -> Callable:
+def _found(window: int, lengths: list[int] | None, marks: Marks | None) -> Callable:
     """One row for each text, and one for each of its fingerprints that may match.
 
-    Without ``bits``, the texts are the benchmark: every fingerprint is returned, and a text
+    Without ``marks``, the texts are the benchmark: every fingerprint is returned, and a text
     below a window is one fingerprint.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        marked = bits() if bits else None
-
-        def may_match(hashes: np.ndarray) -> np.ndarray:
-            if marked is None:
-                return np.ones(len(hashes), bool)
-            bit = hashes >> np.uint64(64 - FILTER_BITS)
-            return (marked[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
         for batch in batches:
             for part in chunks(batch):
                 words = words_of(part.column("text"), LETTERS_AND_DIGITS)
@@ -88,12 +79,12 @@ def _found(window: int, lengths: list[int] | None, bits: Callable[[], np.ndarray
                 searches = [(GRAM, False, *fingerprints(words, window))]
                 for length in lengths if lengths is not None else range(1, window):
                     at, hashes = short_fingerprints(words, length)
-                    if marked is None:
+                    if marks is None:
                         whole = (words.counts[text_index[at]] == length) & (first[text_index[at]] == at)
                         at, hashes = at[whole], hashes[whole]
                     searches.append((length, True, at, hashes))
                 for size, is_short, at, hashes in searches:
-                    keep = may_match(hashes)
+                    keep = marks.may_have(hashes.view(np.int64)) if marks else np.ones(len(hashes), bool)
                     for place, value in zip(at[keep].tolist(), hashes[keep].view(np.int64).tolist(), strict=True):
                         i = int(text_index[place])
                         start = int(first[i])
@@ -128,17 +119,11 @@ def contaminated_documents(
     texts = items.select("text").distinct().withColumn("id", F.xxhash64("text"))
     wanted = scratch.save(texts.select("id", "text").mapInArrow(_found(window, None, None), _FOUND_SQL), "benchmark").where("fingerprint is not null")
 
-    bit = F.shiftrightunsigned("fingerprint", 64 - FILTER_BITS) + 1
-    marks = wanted.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-    bitmap = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for mark in marks:
-        start = (mark.part - 1) * _BITMAP_BITS // 8
-        bitmap[start : start + _BITMAP_BITS // 8] = np.frombuffer(mark.bits, np.uint8)
-    shared = spark.sparkContext.broadcast(bitmap)
+    marks = Marks(wanted.select("fingerprint"))
     lengths = sorted(r.n for r in wanted.where("is_short").select(F.size("run").alias("n")).distinct().collect())
 
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = scratch.save(source.mapInArrow(_found(window, lengths, lambda: shared.value), _FOUND_SQL), "documents")
+    found = scratch.save(source.mapInArrow(_found(window, lengths, marks), _FOUND_SQL), "documents")
     theirs = wanted.select("fingerprint", "is_short", "run", F.col("id").alias("text_id"), F.col("before").alias("their_before"), F.col("after").alias("their_after"))
     matches = (
         found.where("fingerprint is not null")

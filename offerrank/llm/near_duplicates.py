@@ -6,9 +6,11 @@ candidates. A candidate pair's signatures are compared batch by batch, and the p
 given up as soon as a similarity at or above the threshold has become improbable. What
 survives is verified on the full shingle sets.
 
-Large groups of near copies don't produce all their pairs. Candidates are first compared
-only with the smallest id of each band bucket. Afterwards, full comparisons are needed
-only between members of a bucket that are still in different components.
+Large groups of near copies don't produce all their pairs, because only links between
+different components matter. Candidates are first verified with the smallest id of each
+band bucket, then with their most similar partners in other components. Where candidates
+are left after that, the document is compared with the whole other component in one place,
+which returns a single link at most.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from offerrank.llm.components import connected_components
+from offerrank.llm.marks import Marks
 from offerrank.llm.scratch import Scratch
 from offerrank.llm.words import LOWER_BLANK_SEPARATED, chunks, grams, mixed, words_of
 
@@ -34,6 +37,9 @@ BATCH = 16
 MISS_PROBABILITY = 1e-5
 BLOCK = 2000
 PACK = 20_000
+SET_BLOCK = 1000
+#: Partners that a document is verified with per bucket before whole components are compared.
+PARTNERS = 2
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -121,11 +127,11 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _full_sets(size: int, text_col: str) -> Callable:
+def _full_sets(size: int, wanted: Marks) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, text_col):
-                sets = [s.tobytes() for s in shingle_sets(part.column(text_col), size)]
+            for part in chunks(batch.filter(pa.array(wanted.may_have(batch.column("doc").to_numpy())))):
+                sets = [s.tobytes() for s in shingle_sets(part.column("text"), size)]
                 yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(sets, pa.binary())], names=["doc", "shingles"])
 
     return run
@@ -145,30 +151,93 @@ def _agreement_column(least: np.ndarray) -> Callable:
     return equal_hashes
 
 
-def _open_pairs(least: np.ndarray) -> Callable:
-    """Within each tile, the surviving pairs of a left and a right member in different components."""
+def _by_tile(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of the left and of the right side of each tile of a table that is sorted by tile."""
+    tiles, is_left = table.column("tile").to_numpy(), table.column("is_left").to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(tiles)) + 1
+    for start, end in zip([0, *edges], [*edges, len(tiles)], strict=True):
+        own = np.arange(start, end)
+        yield own[is_left[own]], own[~is_left[own]]
+
+
+def _open_candidates(least: np.ndarray, partners: int | None) -> Callable:
+    """Candidates for each left member among right members in other components.
+
+    With ``partners``, these are the ids of so many most similar ones; without, the components
+    that hold any candidate.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("tile")
-        tiles, docs, comps = (table.column(c).to_numpy() for c in ("tile", "doc", "component"))
-        is_left = table.column("is_left").to_numpy(zero_copy_only=False)
-        rows = _rows(table.column("signature").combine_chunks())
+        docs, comps = table.column("doc").to_numpy(), table.column("component").to_numpy()
+        rows = _rows(table.column("signature"))
         found: list[np.ndarray] = [np.empty((0, 2), np.int64)]
-        edges = np.flatnonzero(np.diff(tiles)) + 1
-        for start, end in zip([0, *edges], [*edges, len(tiles)], strict=True):
-            own = np.arange(start, end)
-            right = own[~is_left[own]]
-            for x in own[is_left[own]]:
+        for left, right in _by_tile(table):
+            for x in left:
                 others = right[comps[right] != comps[x]]
                 equal = agreement(np.broadcast_to(rows[x], (len(others), HASHES)), rows[others], least)
-                others = docs[others[equal >= 0]]
-                found.append(np.stack([np.minimum(others, docs[x]), np.maximum(others, docs[x])], axis=1))
+                chosen = np.argsort(-equal, kind="stable")[: np.count_nonzero(equal >= 0)]
+                targets = docs[others[chosen[:partners]]] if partners else np.unique(comps[others[chosen]])
+                found.append(np.stack([np.full(len(targets), docs[x]), targets], axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return run
 
 
+def _component_links(similarity: float) -> Callable:
+    """For each left document of a tile, the first right one that is similar enough."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("tile", "ascending"), ("doc", "ascending")])
+        docs = table.column("doc").to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        links = []
+        for left, right in _by_tile(table):
+            if len(left) and len(right):
+                sizes = np.array([len(sets[i]) for i in right])
+                theirs, starts = np.concatenate([sets[i] for i in right]), np.cumsum(sizes) - sizes
+                for x in left:
+                    own = sets[x]
+                    common = np.add.reduceat(own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs, starts, dtype=np.int64)
+                    close = np.flatnonzero(common * 100 >= round(similarity * 100, 6) * (len(own) + sizes - common))
+                    if len(close):
+                        links.append((docs[x], docs[right[close[0]]]))
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _tiles(buckets: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members of buckets with several components, dealt into tiles of bounded size.
+
+    The left side of a tile are members outside the bucket's largest component, the right
+    side are any members. Large sides are cut into blocks, each with a tile for every block
+    of the other side.
+    """
+    placed = buckets.join(joined.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    n, n_main = F.sum("count"), F.max("count")
+    blocks = (
+        placed.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max_by("component", "count").alias("main"), F.ceil(n / BLOCK).alias("right_blocks"), F.ceil((n - n_main) / BLOCK).alias("left_blocks"))
+        .where("left_blocks > 0")
+    )
+    members = placed.join(blocks, "bucket")
+    return _sides(members.where("component <> main"), members, "bucket")
+
+
+def _sides(left: DataFrame, right: DataFrame, group: str) -> DataFrame:
+    """A tile for each left block and right block of a group, with the members of both."""
+    block = lambda count: F.pmod(F.xxhash64("doc"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    left = left.select("*", F.lit(True).alias("is_left"), block("left_blocks").alias("l"), every("right_blocks").alias("r"))
+    right = right.select("*", F.lit(False).alias("is_left"), every("left_blocks").alias("l"), block("right_blocks").alias("r"))
+    return left.unionByName(right, allowMissingColumns=True).select("doc", "component", "is_left", F.xxhash64(group, "l", "r").alias("tile"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -196,9 +265,8 @@ def near_duplicate_groups(
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs ``a``, ``b`` whose full shingle sets reach the threshold."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-        members = texts.join(wanted, "doc", "left_semi").mapInArrow(_full_sets(shingle_words, "text"), "doc long, shingles binary")
-        sets = scratch.save(members, f"{name}-sets")
+        wanted = Marks(pairs.select(F.explode(F.array("a", "b"))))
+        sets = scratch.save(texts.where("doc is not null").mapInArrow(_full_sets(shingle_words, wanted), "doc long, shingles binary"), f"{name}-sets")
         a = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
         b = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b"))
         both = pairs.join(a, "a").join(b, "b").select("a", "b", _common("of_a", "of_b").alias("common"), (F.length("of_a") / 8 + F.length("of_b") / 8).alias("total"))
@@ -215,35 +283,32 @@ def near_duplicate_groups(
     scored = pairs.join(left, "a").join(right, "b").select("a", "b", _agreement_column(least)("of_a", "of_b").alias("equal")).where("equal >= 0")
     best = scored.groupBy("a").agg(F.max(F.struct("equal", "b")).alias("first"), F.max_by("b", F.struct("equal", -F.col("b"))).alias("second"))
     best = best.select("a", F.explode(F.array_distinct(F.array("first.b", "second"))).alias("b"))
-    links = verified(scratch.save(best, "first-pairs"), "first-links")
-    joined = connected_components(links, scratch, "first")
-
-    # Then all members of a bucket that are in different components still.
-    placed = buckets.join(joined.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    per_component = placed.groupBy("bucket", "component").count()
-    mixed_buckets = (
-        per_component.groupBy("bucket")
-        .agg(F.max_by("component", "count").alias("main"), F.sum("count").alias("n"), F.max("count").alias("n_main"), F.count("*").alias("parts"))
-        .where("parts > 1")
-        .select("bucket", "main", F.ceil(F.col("n") / BLOCK).alias("right_blocks"), F.ceil((F.col("n") - F.col("n_main")) / BLOCK).alias("left_blocks"))
-    )
-    members = placed.join(mixed_buckets, "bucket")
-    block = lambda n: F.pmod(F.xxhash64("doc"), F.col(n))
-    spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    sides = members.where("component <> main").select("*", F.lit(True).alias("is_left"), block("left_blocks").alias("l"), spread("right_blocks").alias("r"))
-    sides = sides.unionByName(members.select("*", F.lit(False).alias("is_left"), spread("left_blocks").alias("l"), block("right_blocks").alias("r")))
-    sides = scratch.save(sides.select("doc", "component", "is_left", F.xxhash64("bucket", "l", "r").alias("tile")), "tiles")
-    packs = max(1, sides.count() // PACK)
-    rest = (
-        sides.join(classes.select("doc", "signature"), "doc")
-        .groupBy(F.pmod("tile", F.lit(packs)).alias("pack"))
-        .applyInArrow(_open_pairs(least), "a long, b long")
-        .distinct()
-    )
-    more = verified(scratch.save(rest, "second-pairs"), "second-links")
-    joined = connected_components(links.union(more), scratch, "final").withColumnRenamed("node", "least_doc")
-
-    members = classes.select("set_key", F.col("doc").alias("least_doc")).join(joined, "least_doc", "left")
+    links = verified(scratch.save(best, "pairs"), "links")
+    joined = connected_components(links, scratch)
+
+    def candidates(partners: int | None, name: str) -> DataFrame:
+        """Candidates among members of a bucket that are in different components still."""
+        tiles = scratch.save(_tiles(buckets, joined), f"{name}-tiles")
+        packs = max(1, tiles.count() // PACK)
+        signed = tiles.join(classes.select("doc", "signature"), "doc").groupBy(F.pmod("tile", F.lit(packs)).alias("pack"))
+        return scratch.save(signed.applyInArrow(_open_candidates(least, partners), "a long, b long").distinct(), name)
+
+    links = links.union(verified(candidates(PARTNERS, "partners"), "partner-links"))
+    joined = connected_components(links, scratch, "partner-components")
+
+    # What is left goes to whole components: each tile has some documents and some members of one component.
+    contacts = candidates(None, "contacts").toDF("doc", "component")
+    members = classes.select("doc").join(joined.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    blocks = lambda rows, name: rows.groupBy("component").agg(F.ceil(F.count("*") / SET_BLOCK).alias(name))
+    blocks = blocks(contacts, "left_blocks").join(blocks(members, "right_blocks"), "component")
+    sides = scratch.save(_sides(contacts.join(blocks, "component"), members.join(blocks, "component"), "component"), "contact-tiles")
+    wanted = Marks(sides.select("doc"))
+    sets = scratch.save(texts.where("doc is not null").mapInArrow(_full_sets(shingle_words, wanted), "doc long, shingles binary"), "contact-sets")
+    packs = max(1, sides.count() // SET_BLOCK)
+    last = sides.join(sets, "doc").groupBy(F.pmod("tile", F.lit(packs)).alias("pack")).applyInArrow(_component_links(similarity), "a long, b long")
+    joined = connected_components(links.union(scratch.save(last, "contact-links")), scratch, "final")
+
+    members = classes.select("set_key", F.col("doc").alias("least_doc")).join(joined.withColumnRenamed("node", "least_doc"), "least_doc", "left")
     members = members.select("set_key", F.coalesce("component", "least_doc").alias("component"))
     found = sketches.drop("signature").join(members, "set_key", "left")
     component = F.when(F.col("doc").isNotNull(), F.coalesce("component", "doc"))
