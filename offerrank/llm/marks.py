@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 27  # 16 MB
+BITS = 1 << 26  # 8 MB
 _PART = 32768  # bits in each bitmap that Spark's bitmap functions build
 
 
@@ -14,7 +14,7 @@ class Marks:
     """Keys of a table by their lowest bits.
 
     Keys that are absent may seem present, more often the more keys there are, so a join has
-    to follow. The driver and each task hold 16 MB, however many keys there are.
+    to follow. The driver and each task hold 8 MB, however many keys there are.
     """
 
     def __init__(self, keys: DataFrame):

@@ -137,12 +137,6 @@ def _full_sets(size: int, wanted: Marks) -> Callable:
     return run
 
 
-@arrow_udf(T.LongType())
-def _common(a: pa.Array, b: pa.Array) -> pa.Array:
-    pairs = zip(a.to_pylist(), b.to_pylist(), strict=True)
-    return pa.array([len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)) for x, y in pairs], pa.int64())
-
-
 def _agreement_column(least: np.ndarray) -> Callable:
     @arrow_udf(T.IntegerType())
     def equal_hashes(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -263,19 +257,23 @@ def near_duplicate_groups(
     )
     buckets = scratch.save(classes.select("doc", "signature").mapInArrow(_buckets, "doc long, bucket long"), "buckets")
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs ``a``, ``b`` whose full shingle sets reach the threshold."""
-        wanted = Marks(pairs.select(F.explode(F.array("a", "b"))))
-        sets = scratch.save(texts.where("doc is not null").mapInArrow(_full_sets(shingle_words, wanted), "doc long, shingles binary"), f"{name}-sets")
-        a = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
-        b = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b"))
-        both = pairs.join(a, "a").join(b, "b").select("a", "b", _common("of_a", "of_b").alias("common"), (F.length("of_a") / 8 + F.length("of_b") / 8).alias("total"))
-        close = F.col("common") * 100 >= (F.col("total") - F.col("common")) * F.lit(round(similarity * 100, 6))
-        links = scratch.save(both.where(close).select("a", "b"), name)
-        scratch.drop(f"{name}-sets")
-        return links
-
-    # First every member of a bucket against the smallest one, the two most similar ones only.
+    def verified(contacts: DataFrame, members: DataFrame, name: str) -> DataFrame:
+        """A link from each ``doc`` to a member of ``component`` whose full shingle set is similar enough."""
+        blocks = lambda rows, column: rows.groupBy("component").agg(F.ceil(F.count("*") / SET_BLOCK).alias(column))
+        both = blocks(contacts, "left_blocks").join(blocks(members, "right_blocks"), "component")
+        sides = scratch.save(_sides(contacts.join(both, "component"), members.join(both, "component"), "component"), f"{name}-tiles")
+        wanted = Marks(sides.select("doc"))
+        sets = texts.where("doc is not null").mapInArrow(_full_sets(shingle_words, wanted), "doc long, shingles binary")
+        packs = max(1, sides.count() // SET_BLOCK)
+        packed = sides.join(sets, "doc").groupBy(F.pmod("tile", F.lit(packs)).alias("pack"))
+        return scratch.save(packed.applyInArrow(_component_links(similarity), "a long, b long"), name)
+
+    def verified_pairs(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs ``a``, ``b`` that are similar enough; each ``b`` is a component of its own."""
+        single = pairs.select(F.col("b").alias("doc"), F.col("b").alias("component")).distinct()
+        return verified(pairs.toDF("doc", "component"), single, name)
+
+    # First every document against the smallest ones of its buckets: those with the most equal hashes.
     pivots = buckets.groupBy("bucket").agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1")
     pairs = buckets.join(pivots, "bucket").where("doc <> b").select(F.col("doc").alias("a"), "b").distinct()
     left = classes.select(F.col("doc").alias("a"), F.col("signature").alias("of_a"))
@@ -283,7 +281,7 @@ def near_duplicate_groups(
     scored = pairs.join(left, "a").join(right, "b").select("a", "b", _agreement_column(least)("of_a", "of_b").alias("equal")).where("equal >= 0")
     best = scored.groupBy("a").agg(F.max(F.struct("equal", "b")).alias("first"), F.max_by("b", F.struct("equal", -F.col("b"))).alias("second"))
     best = best.select("a", F.explode(F.array_distinct(F.array("first.b", "second"))).alias("b"))
-    links = verified(scratch.save(best, "pairs"), "links")
+    links = verified_pairs(scratch.save(best, "pairs"), "links")
     joined = connected_components(links, scratch)
 
     def candidates(partners: int | None, name: str) -> DataFrame:
@@ -293,20 +291,13 @@ def near_duplicate_groups(
         signed = tiles.join(classes.select("doc", "signature"), "doc").groupBy(F.pmod("tile", F.lit(packs)).alias("pack"))
         return scratch.save(signed.applyInArrow(_open_candidates(least, partners), "a long, b long").distinct(), name)
 
-    links = links.union(verified(candidates(PARTNERS, "partners"), "partner-links"))
+    links = links.union(verified_pairs(candidates(PARTNERS, "partners"), "partner-links"))
     joined = connected_components(links, scratch, "partner-components")
 
     # What is left goes to whole components: each tile has some documents and some members of one component.
     contacts = candidates(None, "contacts").toDF("doc", "component")
     members = classes.select("doc").join(joined.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    blocks = lambda rows, name: rows.groupBy("component").agg(F.ceil(F.count("*") / SET_BLOCK).alias(name))
-    blocks = blocks(contacts, "left_blocks").join(blocks(members, "right_blocks"), "component")
-    sides = scratch.save(_sides(contacts.join(blocks, "component"), members.join(blocks, "component"), "component"), "contact-tiles")
-    wanted = Marks(sides.select("doc"))
-    sets = scratch.save(texts.where("doc is not null").mapInArrow(_full_sets(shingle_words, wanted), "doc long, shingles binary"), "contact-sets")
-    packs = max(1, sides.count() // SET_BLOCK)
-    last = sides.join(sets, "doc").groupBy(F.pmod("tile", F.lit(packs)).alias("pack")).applyInArrow(_component_links(similarity), "a long, b long")
-    joined = connected_components(links.union(scratch.save(last, "contact-links")), scratch, "final")
+    joined = connected_components(links.union(verified(contacts, members, "contact-links")), scratch, "final")
 
     members = classes.select("set_key", F.col("doc").alias("least_doc")).join(joined.withColumnRenamed("node", "least_doc"), "least_doc", "left")
     members = members.select("set_key", F.coalesce("component", "least_doc").alias("component"))
