@@ -124,6 +124,7 @@ def contaminated_documents(
 
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     found = scratch.save(source.mapInArrow(_found(window, lengths, marks), _FOUND_SQL), "documents")
+    marks.release()
     theirs = wanted.select("fingerprint", "is_short", "run", F.col("id").alias("text_id"), F.col("before").alias("their_before"), F.col("after").alias("their_after"))
     matches = (
         found.where("fingerprint is not null")

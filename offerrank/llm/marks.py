@@ -34,6 +34,10 @@ class Marks:
         bit = keys.astype(np.int64, copy=False) & (BITS - 1)
         return (self._shared.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
 
+    def release(self) -> None:
+        """Free the tasks' copies once no table that needs them will be computed any more."""
+        self._shared.unpersist()
+
 
 def _received(shared) -> Marks:
     marks = Marks.__new__(Marks)

@@ -266,7 +266,9 @@ def near_duplicate_groups(
         sets = texts.where("doc is not null").mapInArrow(_full_sets(shingle_words, wanted), "doc long, shingles binary")
         packs = max(1, sides.count() // SET_BLOCK)
         packed = sides.join(sets, "doc").groupBy(F.pmod("tile", F.lit(packs)).alias("pack"))
-        return scratch.save(packed.applyInArrow(_component_links(similarity), "a long, b long"), name)
+        links = scratch.save(packed.applyInArrow(_component_links(similarity), "a long, b long"), name)
+        wanted.release()
+        return links
 
     def verified_pairs(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs ``a``, ``b`` that are similar enough; each ``b`` is a component of its own."""
