@@ -27,6 +27,11 @@ class CampaignParams:
     k: int = 96
     campaign_id: str = "2026CLEARANCELIST"
 
+    def __post_init__(self):
+        # Pruning to the first k items of a category is exact only if buying an item can't lower its score.
+        if not self.item_weight >= 0:
+            raise ValueError(f"item_weight must not be negative: {self.item_weight}")
+
     def with_(self, **changes) -> "CampaignParams":
         return replace(self, **changes)
 

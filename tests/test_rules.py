@@ -4,6 +4,7 @@ import pytest
 
 from offerrank.operators import affinity, audience, reports
 from offerrank.schemas import CAMPAIGN
+from offerrank.settings import CampaignParams
 
 from . import fixture
 
@@ -110,3 +111,8 @@ def test_audience_rule(spark):
     assert {r.client_id for r in audience.audience_rule(accounts).collect()} == {"A1", "A2"}
     got = {r.client_code: (r.sales_centre, r.point_of_sale) for r in audience.audience_regions(accounts, regions).collect()}
     assert got == {"A1": ("North", "RG01"), "A2": (None, None)}
+
+
+def test_a_negative_item_weight_is_refused():
+    with pytest.raises(ValueError, match="item_weight"):
+        CampaignParams(item_weight=-0.7)
