@@ -136,7 +136,8 @@ def quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, id_col
     scratch = Scratch(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text"))
     known = trusted.select(F.col(id_col).alias("doc_id")).distinct()
-    model = KneserNey.train(rows.join(known, "doc_id", "left_semi").select("text"), scratch)
+    # Trusted ids grow with the documents, so they are not broadcast even where they are few.
+    model = KneserNey.train(rows.join(known.hint("merge"), "doc_id", "left_semi").select("text"), scratch)
     probability = model.log10_probability("text")
     scored = rows.select("doc_id", "lang", probability.alias("p"))
     steady = F.pow(F.lit(10.0), -(F.col("p.log10") + F.lit(model.usual * STEADY_BYTES)) / (F.col("p.n") + STEADY_BYTES))
