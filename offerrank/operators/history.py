@@ -115,12 +115,15 @@ def category_history(category_totals: DataFrame, promoted_categories: DataFrame)
 
     ``promoted_categories`` is ``(item_id, category)`` for the promoted items;
     a null category matches nothing, leaving the item one empty row.
+
+    An inner join can broadcast the promotion or split a large category over several tasks,
+    which a left join from the promotion can't; items without buyers are added apart.
     """
+    columns = ["item_id", "category", "client_id", "revenue", "line_count", "qty"]
     promo = promoted_categories.select("item_id", "category")
     totals = category_totals.where(F.col("category").isNotNull())
-    return promo.join(totals, "category", "left").select(
-        "item_id", "category", "client_id", "revenue", "line_count", "qty"
-    )
+    unsold = promo.join(totals.select("category").distinct(), "category", "left_anti")
+    return promo.join(totals, "category").select(columns).unionByName(unsold, allowMissingColumns=True)
 
 
 def lapsed_category_buyers(

@@ -78,16 +78,17 @@ def invoice_lines_checks(lines: DataFrame, inventory_items: DataFrame) -> DataFr
 def invoice_line_duplicates(lines: DataFrame) -> DataFrame:
     """``rec_id`` stored more than once, the number of copies and whether all copies are identical.
 
-    Identical copies have equal smallest and largest whole rows (nulls equal),
-    so one partial aggregate per ``rec_id`` decides it without collecting rows.
+    Ids are counted first, so whole rows are compared only where an id repeats. Identical
+    copies have equal smallest and largest whole rows (nulls equal).
     """
+    repeated = lines.groupBy(F.col("rec_id").alias("_id")).agg(F.count("*").alias("copies")).where("copies > 1")
     row = F.struct(*[F.col(c) for c in LINE_COLUMNS])
-    per_id = lines.groupBy("rec_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
-    )
-    return per_id.where(F.col("copies") > 1).select(
-        "rec_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
+    per_id = (
+        lines.join(repeated, F.col("rec_id").eqNullSafe(F.col("_id")))
+        .groupBy("rec_id", "copies")
+        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     )
+    return per_id.select("rec_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
 
 
 def invoice_lines_dedup(lines: DataFrame) -> DataFrame:

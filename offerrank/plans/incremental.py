@@ -22,7 +22,8 @@ from offerrank.settings import DEFAULT_PARAMS, CampaignParams
 from offerrank.streaming.refresh import CampaignRefresher
 from offerrank.streaming.versioned import VersionedTable
 
-MARKS = T.StructType([T.StructField("loaded_through", T.TimestampType())])
+#: Microseconds since 1970 in UTC, which no local clock change can shift.
+MARKS = T.StructType([T.StructField("loaded_through", T.LongType())])
 
 
 class IncrementalCampaign:
@@ -48,7 +49,8 @@ class IncrementalCampaign:
     def committed_version(self) -> int | None:
         return self.refresher.latest()
 
-    def mark(self) -> dt.datetime | None:
+    def mark(self) -> int | None:
+        """Load instant, in microseconds since 1970, up to which lines are counted."""
         v = self.committed_version()
         if v is None:
             return None
@@ -57,22 +59,24 @@ class IncrementalCampaign:
     def refresh(self, lines: DataFrame, upto: str | dt.datetime | None = None) -> int:
         """Count lines loaded after the mark and up to ``upto`` (everything when None).
 
-        Returns the new committed version.
+        The upper bound is fixed before any line is counted, so lines that arrive meanwhile are
+        left to the next refresh. Returns the new committed version.
         """
         previous = self.committed_version()
         mark = self.mark()
         new = lines
         if mark is not None:
-            new = new.where(F.col("loaded_at") > F.lit(mark))
+            new = new.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
         if upto is not None:
-            new = new.where(F.col("loaded_at") <= utc_instant(upto))
-            through = self.spark.range(1).select(utc_instant(upto).alias("loaded_through"))
+            through = self.spark.range(1).select(F.unix_micros(utc_instant(upto))).first()[0]
         else:
-            seen = new.agg(F.max("loaded_at").alias("loaded_through"))
-            kept_mark = F.lit(mark).cast("timestamp")
-            through = seen.select(F.coalesce(F.col("loaded_through"), kept_mark).alias("loaded_through"))
+            through = new.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+            through = mark if through is None else through
+        if through is not None:
+            new = new.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(through)))
         version = 0 if previous is None else previous + 1
-        self.refresher.apply(new, version, previous, before_commit=lambda: self.marks.write(through, version))
+        row = self.spark.createDataFrame([(through,)], MARKS)
+        self.refresher.apply(new, version, previous, before_commit=lambda: self.marks.write(row, version))
         return version
 
     def lists(self) -> DataFrame:

@@ -72,7 +72,8 @@ def item_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _plan(spark, tables_dir).category_history
+    """Category totals of each client per promoted item, read twice from one copy of the item totals."""
+    return _plan(spark, tables_dir).with_materialised_totals().category_history
 
 
 # -- affinities and ranking ------------------------------------------------------
@@ -231,9 +232,9 @@ def frequent_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from offerrank.sinks.campaign_table import ParquetCampaignTable
+    from offerrank.sinks.campaign_table import read_campaign_files
 
-    return ParquetCampaignTable(spark, SourceTables(spark, tables_dir).path("published_offers")).read()
+    return read_campaign_files(spark, SourceTables(spark, tables_dir).path("published_offers"))
 
 
 def parameterized_item_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,18 +284,21 @@ def campaign_incremental_refresh(
     """Saved state as of the first mark, then refreshed up to each later mark (None = all loaded lines)."""
     from offerrank.plans.incremental import IncrementalCampaign
     from offerrank.settings import shared_dir
+    from offerrank.sinks.campaign_table import ParquetCampaignTable
 
     t = SourceTables(spark, tables_dir)
+    published = ParquetCampaignTable(spark, shared_dir(spark, "refreshed-campaign"))
     job = IncrementalCampaign(
         spark,
         shared_dir(spark, "incremental"),
         t.inventory_items,
         t.item_group_members,
         aud.distinct_audience(t.mailing_list),
+        campaign_table=published,
     )
     for mark in marks:
         job.refresh(t.invoice_lines, mark)
-    return job.lists()
+    return published.read()
 
 
 def campaign_all_promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,15 +409,13 @@ def client_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = _plan(spark, tables_dir)
     cats = plan.promoted_categories.where(F.col("category").isNotNull()).select("category").distinct()
     lines = history.window_lines(t.invoice_lines, p.start, p.end).where(F.col("invoice_id").isNotNull())
-    audience_lines = lines.select(
-        F.col("invoice_account").alias("client_id"),
-        "item_id",
-        F.trunc("invoice_date", "quarter").alias("quarter_start"),
-    ).join(plan.audience, "client_id", "left_semi")
-    tagged = audience_lines.join(t.inventory_items.select("item_id", "category"), "item_id").join(
+    quarter = F.trunc("invoice_date", "quarter").alias("quarter_start")
+    # Counted before the lookups, which then see one row per client, item and quarter.
+    counts = lines.groupBy(F.col("invoice_account").alias("client_id"), "item_id", quarter).agg(F.count("*").alias("n"))
+    tagged = counts.join(plan.audience, "client_id", "left_semi").join(t.inventory_items.select("item_id", "category"), "item_id").join(
         cats, "category", "left_semi"
     )
-    return tagged.groupBy("client_id", "category", "quarter_start").agg(F.count(F.lit(1)).alias("line_count"))
+    return tagged.groupBy("client_id", "category", "quarter_start").agg(F.sum("n").alias("line_count"))
 
 
 def lapsed_buyers(spark: SparkSession, tables_dir: str, recent_quarters: int = 2) -> DataFrame:

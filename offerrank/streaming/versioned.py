@@ -67,6 +67,7 @@ MANIFEST = T.StructType(
         T.StructField("table", T.StringType()),
         T.StructField("bucket", T.IntegerType()),
         T.StructField("data_version", T.LongType()),
+        T.StructField("buckets", T.IntegerType()),
     ]
 )
 
@@ -104,6 +105,8 @@ class BucketedVersions:
         out: dict[str, dict[int, int]] = {name: {} for name in self.schemas}
         if version is not None:
             for r in self.manifest.read(version).collect():
+                if r.buckets != self.buckets:
+                    raise ValueError(f"the state under {self.root} has {r.buckets} buckets, not {self.buckets}")
                 out.setdefault(r.table, {})[r.bucket] = r.data_version
         return out
 
@@ -126,7 +129,8 @@ class BucketedVersions:
     def write(self, name: str, df: DataFrame, version: int, touched: set[int]) -> None:
         """Write ``df`` as ``version`` of the ``touched`` buckets (its rows must fall in them).
 
-        Rows are shuffled by bucket first, so each bucket is one file per version.
+        Rows are brought together by bucket, and a large bucket is spread over several tasks
+        and files of the advisory partition size.
         """
         schema = self.schemas[name]
         cols = [f.name for f in schema.fields]
@@ -136,7 +140,7 @@ class BucketedVersions:
         data = df.select(*cols).withColumn("bucket", client_bucket(self.buckets))
         (
             data.unionByName(markers)
-            .repartition("bucket")
+            .hint("rebalance", "bucket")
             .withColumn("version", F.lit(int(version)).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -149,6 +153,6 @@ class BucketedVersions:
         new = {name: dict(buckets) for name, buckets in current.items()}
         for name in self.schemas:
             new.setdefault(name, {}).update({b: int(version) for b in touched})
-        rows = [(name, b, v) for name, buckets in sorted(new.items()) for b, v in sorted(buckets.items())]
+        rows = [(name, b, v, self.buckets) for name, buckets in sorted(new.items()) for b, v in sorted(buckets.items())]
         self.manifest.write(self.spark.createDataFrame(rows, MANIFEST), version)
         return new
