@@ -73,7 +73,9 @@ class IncrementalCampaign:
             through = new.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
             through = mark if through is None else through
         if through is not None:
-            new = new.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(through)))
+            known = F.col("loaded_at") <= F.timestamp_micros(F.lit(through))
+            # Lines without a load instant can only be told apart as part of a first, unbounded refresh.
+            new = new.where(known | F.col("loaded_at").isNull() if mark is None and upto is None else known)
         version = 0 if previous is None else previous + 1
         row = self.spark.createDataFrame([(through,)], MARKS)
         self.refresher.apply(new, version, previous, before_commit=lambda: self.marks.write(row, version))

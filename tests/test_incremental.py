@@ -51,3 +51,13 @@ def test_interrupted_refresh_neither_loses_nor_recounts(spark):
     job.refresh(lines, None)
     job.refresh(lines, None)  # nothing new: same lists
     assert _rows(job.lists()) == full
+
+
+def test_state_refuses_another_bucket_count_and_keeps_whole_marks(spark):
+    data = fixture.tables(spark)
+    job = _job(spark, data, buckets=4)
+    job.refresh(data[0], "2024-10-27T00:30:00+00:00")  # an hour that a local clock may repeat
+    assert job.mark() == 1_729_989_000_000_000
+    job.refresher.state.buckets = 3
+    with pytest.raises(ValueError, match="4 buckets"):
+        job.refresh(data[0])

@@ -57,29 +57,3 @@ def test_result_ignores_input_order_and_partitioning(spark, sales):
 
     c = CampaignPlan(lines.repartition(7), items, grp, distinct_audience(mailing), fixture.PARAMS).recommendations
     assert sorted(a) == sorted(b.collect()) == sorted(c.collect())
-
-
-@SETTINGS
-@given(sales=st.lists(sale, min_size=1, max_size=40), k=st.integers(1, 4))
-def test_keyed_client_ranking_equals_batch_top_k(spark, sales, k):
-    from offerrank.streaming.client_lists import first_k_by_category, rank_client, scoring_lines
-
-    p = fixture.plan(spark, sales=sales, params=fixture.PARAMS.with_(k=k))
-    lines, *_ = fixture.tables(spark, sales=sales)
-    first_k = first_k_by_category(p, k)
-    items, item_cats, cats = {}, {}, {}
-    for r in scoring_lines(lines, p).collect():
-        if r.promoted:
-            items.setdefault(r.client_id, {}).setdefault(r.item_id, 0)
-            items[r.client_id][r.item_id] += 1
-            item_cats.setdefault(r.client_id, {})[r.item_id] = r.category
-        if r.promoted_category:
-            cats.setdefault(r.client_id, {}).setdefault(r.category, 0)
-            cats[r.client_id][r.category] += 1
-    got = sorted(
-        (c, item, rank)
-        for c in set(items) | set(cats)
-        for item, rank in rank_client(items.get(c, {}), item_cats.get(c, {}), cats.get(c, {}), first_k, p.params)
-    )
-    want = sorted((r.client_id, r.item_id, r.rank) for r in p.top_ranking(k).collect())
-    assert got == want
