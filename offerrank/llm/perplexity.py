@@ -29,6 +29,8 @@ from offerrank.llm.words import chunks
 BORDER = 0xFF
 #: A text counts as if it went on for so many bytes of usual predictability, which steadies short ones.
 STEADY_BYTES = 100
+#: Keys that the documents of one language are spread over where they meet its limit.
+SPREAD = 64
 
 
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -145,8 +147,10 @@ def quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, id_col
     reference = scored.join(known, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
     by_language = reference.groupBy("lang").agg(limit.alias("own"))
+    by_language = by_language.select("lang", "own", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     overall = reference.agg(limit).first()[0]
     most = F.coalesce("own", F.lit(overall).cast("double"))
-    return scored.join(by_language, "lang", "left").select(
+    scored = scored.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+    return scored.join(by_language, ["lang", "part"], "left").select(
         "doc_id", "lang", "perplexity", most.alias("most"), F.coalesce(F.col("perplexity") <= most, F.lit(True)).alias("kept")
     )
