@@ -7,6 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Bytes of rows that a Python worker gets at a time. The usual batch of 10,000 texts can fill a task's memory.
+BATCH_BYTES = 4 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's ``spark.checkpoint.dir``; a local session without one gets its own folder."""
@@ -32,7 +36,12 @@ class Scratch:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        usual = self.spark.conf.get(_BATCH_SETTING)
+        self.spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_BATCH_SETTING, usual)
         self.saved.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
