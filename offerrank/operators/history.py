@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from offerrank.functions.columns import in_window
 from offerrank.functions.joins import bounded_broadcast
+from offerrank.functions.ordering import global_positions
 
 TOTAL_TYPE = "decimal(28,2)"
 
@@ -273,10 +274,10 @@ def item_repeat_buyers(
     )
 
 
-def ordered_by_item(df: DataFrame) -> DataFrame:
-    """A history sorted by item, then client, for presentation of a final result.
+def numbered_by_item(history: DataFrame) -> DataFrame:
+    """A history sorted by item, then client, with each row's ``position`` from 1.
 
     Sorting is a global range shuffle; use it only where the order is the
     point (a report or an export), never between pipeline steps.
     """
-    return df.orderBy(F.col("item_id").asc_nulls_last(), F.col("client_id").asc_nulls_last())
+    return global_positions(history, [F.col("item_id").asc(), F.col("client_id").asc()])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from offerrank.functions.columns import quarters_back_start
 from offerrank.operators import audience as aud
-from offerrank.operators import approx, compare, history, promotion, quality, reports
+from offerrank.operators import approx, baskets, compare, history, margin, promotion, quality, reports, response
 from offerrank.plans.campaign import CampaignPlan
 from offerrank.settings import DEFAULT_PARAMS
 from offerrank.sources.tables import SourceTables
@@ -487,3 +487,30 @@ def campaign_win_back(spark: SparkSession, tables_dir: str, recent_quarters: int
     """
     plan = _plan(spark, tables_dir).with_materialised_totals()
     return plan.win_back(quarters_back_start(DEFAULT_PARAMS.end, recent_quarters))
+
+
+def histories_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The item and the category history, each sorted by item and client and numbered from 1."""
+    plan = _plan(spark, tables_dir).with_materialised_totals()
+    columns = ["history", "position", "item_id", "category", "client_id", "revenue", "line_count", "qty"]
+    by_item = history.numbered_by_item(plan.item_history).withColumns({"history": F.lit("item"), "category": F.lit(None).cast("string")})
+    by_category = history.numbered_by_item(plan.category_history).withColumn("history", F.lit("category"))
+    return by_item.select(columns).union(by_category.select(columns))
+
+
+def campaign_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per published campaign: mailed clients, their offers, and purchases within 30 days of the mailing."""
+    t = SourceTables(spark, tables_dir)
+    return response.campaign_response(t.published_offers, t.campaign_sends, t.invoice_lines)
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of items on the same invoice in the window, with their lift, to place companion items."""
+    p = DEFAULT_PARAMS
+    return baskets.items_bought_together(history.window_lines(SourceTables(spark, tables_dir).invoice_lines, p.start, p.end))
+
+
+def campaign_margin_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign lists ranked by blended score times margin, with the list price of the window's last day."""
+    t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
+    return margin.margin_lists(_plan(spark, tables_dir).blended_ranking, margin.prices_on(t.item_prices, p.end), p.k, p.campaign_id)

@@ -89,6 +89,23 @@ CAMPAIGN = T.StructType(
 
 PUBLISHED_OFFERS = CAMPAIGN
 
+CAMPAIGN_SENDS = T.StructType(
+    [
+        T.StructField("client_id", T.StringType()),
+        T.StructField("campaign_id", T.StringType()),
+        T.StructField("sent_at", T.TimestampType()),
+    ]
+)
+
+ITEM_PRICES = T.StructType(
+    [
+        T.StructField("item_id", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("price", MONEY),
+        T.StructField("unit_cost", MONEY),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "invoice_lines": INVOICE_LINES,
     "inventory_items": INVENTORY_ITEMS,
@@ -97,6 +114,8 @@ TABLES: dict[str, T.StructType] = {
     "account_regions": ACCOUNT_REGIONS,
     "mailing_list": MAILING_LIST,
     "published_offers": PUBLISHED_OFFERS,
+    "campaign_sends": CAMPAIGN_SENDS,
+    "item_prices": ITEM_PRICES,
 }
 
 ITEM_REPORT = T.StructType(

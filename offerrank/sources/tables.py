@@ -49,7 +49,7 @@ def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
 
 @dataclass
 class SourceTables:
-    """Lazy handles on the seven source tables of one warehouse folder."""
+    """Lazy handles on the source tables of one warehouse folder."""
 
     spark: SparkSession
     base: str
@@ -87,3 +87,11 @@ class SourceTables:
     @property
     def published_offers(self) -> DataFrame:
         return self.read("published_offers")
+
+    @property
+    def campaign_sends(self) -> DataFrame:
+        return self.read("campaign_sends")
+
+    @property
+    def item_prices(self) -> DataFrame:
+        return self.read("item_prices")

@@ -16,6 +16,8 @@ TABLES = (
     "account_regions",
     "mailing_list",
     "published_offers",
+    "campaign_sends",
+    "item_prices",
 )
 
 
