@@ -22,7 +22,9 @@ from offerrank.llm.near_duplicates import near_duplicate_groups
 from offerrank.llm.near_vectors import near_vector_groups
 from offerrank.llm.packing import pack_documents
 from offerrank.llm.perplexity import quality
+from offerrank.llm.pieces import PieceCodec
 from offerrank.llm.repeated_passages import remove_repeated_passages
+from offerrank.llm.scratch import Scratch
 from offerrank.llm.sharding import shard_rows
 
 
@@ -126,3 +128,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of those labelled good and not toxic."""
     trusted = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0")
     return quality(read_table(spark, folder, "documents"), trusted)
+
+
+def text_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document and what they decode to, as digests."""
+    codec = PieceCodec()
+    ids = read_table(spark, folder, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    found = ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        digest(F.array_join("ids", " ")).alias("ids_sha256"),
+        digest(codec.decode(F.col("ids"))).alias("decoded_sha256"),
+    )
+    return Scratch(spark).save(found, "pieces")
