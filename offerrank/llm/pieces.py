@@ -12,10 +12,11 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, types as T
 from pyspark.sql.functions import arrow_udf
@@ -38,37 +39,47 @@ class ChunkTable:
         self.chunk = re.compile("(?s:.+)" if crosses else f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+")
         self.border = None if crosses else re.compile(f"(?<!{MARKER}){MARKER}")
         self.before = len(self.model.encode("x"))
-        self.ids: dict[str, tuple[int, ...]] = {}
+        self.end = array("i", [self.model.eos_id()]).tobytes()
+        self.ids: dict[str, bytes] = {}
 
     def _segment(self, chunks: list[str]) -> None:
         """Add new chunks. A letter before the first marker keeps the library from adding one of its own."""
-        marked = [c for c in chunks if c[0] == MARKER]
-        for chunk, ids in zip(marked, self.model.encode(["x" + c for c in marked], num_threads=1), strict=True):
-            self.ids[chunk] = tuple(ids[self.before :])
-        for chunk in chunks:
-            if chunk[0] != MARKER:
-                self.ids[chunk] = tuple(self.model.encode(chunk))
-
-    def _spans(self, marked: str) -> Iterator[str]:
-        start = 0
-        while start < len(marked):
-            border = self.border and self.border.search(marked, start + SPAN)
-            end = border.start() if border else len(marked)
-            yield marked[start:end]
-            start = end
-
-    def encode(self, text: str) -> array:
-        out = array("i")
-        if self.border is None:
-            return array("i", self.model.encode(text))
-        for span in self._spans(self.model.normalize(text)):
-            chunks = self.chunk.findall(span)
+        texts = ["x" + c if c[0] == MARKER else c for c in chunks]
+        for chunk, ids in zip(chunks, self.model.encode(texts, num_threads=1), strict=True):
+            self.ids[chunk] = array("i", ids[self.before :] if chunk[0] == MARKER else ids).tobytes()
+
+    def _spans(self, texts: Iterable[str]) -> Iterator[tuple[str, bool]]:
+        """All texts with markers, long ones in parts, and whether a part is its text's last."""
+        for text in texts:
+            marked, start = self.model.normalize(text) if self.border else text, 0
+            while border := self.border and self.border.search(marked, start + SPAN):
+                yield marked[start : border.start()], False
+                start = border.start()
+            yield marked[start:], True
+
+    def _groups(self, texts: Iterable[str]) -> Iterator[list[tuple[str, bool]]]:
+        group, size = [], 0
+        for span in self._spans(texts):
+            group.append(span)
+            size += len(span[0])
+            if size >= SPAN:
+                yield group
+                group, size = [], 0
+        yield group
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Each text's ids and the end id, as 32-bit numbers."""
+        own: list[bytes] = []
+        for group in self._groups(texts):
+            chunks = [self.chunk.findall(span) for span, _ in group]
             if len(self.ids) > TABLE_SIZE:
                 self.ids.clear()
-            if new := set(chunks) - self.ids.keys():
-                self._segment(list(new))
-            out.extend(chain.from_iterable(map(self.ids.__getitem__, chunks)))
-        return out
+            self._segment([c for c in set(chain.from_iterable(chunks)) if c not in self.ids])
+            for found, (_, last) in zip(chunks, group, strict=True):
+                own.extend(map(self.ids.__getitem__, found))
+                if last:
+                    yield b"".join([*own, self.end])
+                    own = []
 
 
 @lru_cache(maxsize=2)
@@ -93,15 +104,12 @@ class PieceCodec:
 
         @arrow_udf(T.ArrayType(T.IntegerType()))
         def piece_ids(texts: pa.Array) -> pa.Array:
-            table = _table(model)
-            ids, ends = array("i"), array("q", [0])
-            for value in texts:
-                ids.extend(table.encode(value.as_py() or ""))
-                ids.append(table.model.eos_id())
-                ends.append(len(ids))
-            if len(ids) < 1 << 31:
-                return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
-            raise OverflowError("a batch of texts has over two thousand million ids; use smaller Arrow batches")
+            rows = list(_table(model).encode(text.as_py() or "" for text in texts))
+            ends = np.cumsum([0, *(len(ids) // 4 for ids in rows)])
+            if ends[-1] >= 1 << 31:
+                raise OverflowError("these texts have over two thousand million ids; use smaller Arrow batches")
+            ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
         return piece_ids(text)
 

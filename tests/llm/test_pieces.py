@@ -2,6 +2,7 @@
 
 import os
 import random
+from array import array
 
 import pytest
 import sentencepiece
@@ -28,6 +29,11 @@ def table():
         return ChunkTable(file.read())
 
 
+def ids(table, text):
+    (found,) = table.encode([text])
+    return array("i", found).tolist()
+
+
 def test_ids_and_texts_equal_the_library(spark, library):
     codec = PieceCodec(MODEL)
     rows = spark.createDataFrame([*enumerate(TEXTS), (-1, None)], "id int, text string").withColumn("ids", codec.encode(F.col("text")))
@@ -41,7 +47,7 @@ def test_ids_and_texts_equal_the_library(spark, library):
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.one_of(st.sampled_from(" ▁\nab"), st.characters(exclude_categories=["Cs"]))))
 def test_any_text(table, library, text):
-    assert list(table.encode(text)) == library.encode(text)
+    assert ids(table, text) == library.encode(text, add_eos=True)
 
 
 def test_small_spans_and_tables_change_nothing(monkeypatch, library, table):
@@ -49,4 +55,4 @@ def test_small_spans_and_tables_change_nothing(monkeypatch, library, table):
     monkeypatch.setattr(pieces, "TABLE_SIZE", 5)
     pick = random.Random(3)
     text = "".join(pick.choices("  abc", k=3000))
-    assert list(table.encode(text)) == library.encode(text)
+    assert ids(table, text) == library.encode(text, add_eos=True)
