@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerrank.functions.joins import bounded_broadcast
 from offerrank.operators.affinity import scale_by_group_max_abs
 from offerrank.schemas import INVOICE_LINES, column_names
 
@@ -45,8 +44,8 @@ def invoice_lines_categorised(lines: DataFrame, inventory_items: DataFrame, prom
     Both lookups are joins on the exact item id against key-unique sides, so
     repeated promotion memberships never multiply lines.
     """
-    cats = bounded_broadcast(inventory_items.select("item_id", "category"))
-    promo = bounded_broadcast(promoted.select("item_id").distinct().withColumn("_promoted", F.lit(True)))
+    cats = inventory_items.select("item_id", "category")
+    promo = promoted.select("item_id").distinct().withColumn("_promoted", F.lit(True))
     return (
         lines.join(cats, "item_id", "left")
         .join(promo, "item_id", "left")

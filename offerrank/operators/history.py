@@ -7,12 +7,11 @@ every later join works on one row per client and item instead of one row per
 invoice line, and the partial (map-side) aggregation absorbs accounts that
 hold a large share of all lines.
 
-Joins against raw lines broadcast the small side only after proving its size
-(:func:`offerrank.functions.joins.bounded_broadcast`), so lines are never
-shuffled just to be filtered. Joins between aggregates and dimension tables
-are left to the planner: it broadcasts sides whose estimated size is under
-``spark.sql.autoBroadcastJoinThreshold``, and AQE re-plans with the measured
-size at run time; larger sides fall back to a sort-merge join.
+Filters by audience or promotion are semi joins on the aggregate, so lines are
+never shuffled just to be filtered. Where the other side is small enough to be
+broadcast (``spark.sql.autoBroadcastJoinThreshold``), the planner moves the join
+below the aggregate, and lines are filtered as they are read. Larger sides meet
+the aggregate in a sort-merge join, which AQE re-plans with the measured sizes.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.functions.columns import in_window
-from offerrank.functions.joins import bounded_broadcast
 from offerrank.functions.ordering import global_positions
 
 TOTAL_TYPE = "decimal(28,2)"
@@ -65,22 +63,16 @@ def audience_item_totals(
 ) -> DataFrame:
     """``(client_id, item_id, revenue, line_count, qty, lines)`` over the audience's window lines.
 
-    The audience is a set of ``client_id``. When it is proven small it is
-    broadcast and filters lines before the aggregation; otherwise the
-    aggregation runs first and the much smaller result is semi-joined.
+    The audience is a set of ``client_id``.
     """
     wl = window_lines(lines, start, end).select(
         F.col("invoice_account").alias("client_id"), "item_id", "invoice_id", "line_amount", "qty", "invoice_date"
     )
-    aud = audience.select("client_id")
-    small = bounded_broadcast(aud)
-    if small is not aud:
-        return _totals(wl.join(small, "client_id", "left_semi").groupBy("client_id", "item_id"))
-    return _totals(wl.groupBy("client_id", "item_id")).join(aud, "client_id", "left_semi")
+    return _totals(wl.groupBy("client_id", "item_id")).join(audience.select("client_id"), "client_id", "left_semi")
 
 
-def item_history(base: DataFrame, promoted: DataFrame) -> DataFrame:
-    """Totals of each promoted item per buying client, plus an empty row per unsold item.
+def promoted_sales(base: DataFrame, promoted: DataFrame) -> DataFrame:
+    """Totals of each promoted item per buying client.
 
     ``base`` comes from :func:`audience_item_totals`; ``promoted`` is a set of
     ``item_id``. Items missing from the catalogue still count.
@@ -88,14 +80,22 @@ def item_history(base: DataFrame, promoted: DataFrame) -> DataFrame:
     # ``promoted`` is a set, so an inner join keeps each total once. Unlike a
     # semi join it is not pushed below the aggregate in ``base``, so the item
     # and category signals share one scan and aggregate of the lines.
-    sold = base.join(promoted.select("item_id").distinct(), "item_id").select(
-        "item_id", "client_id", "revenue", "line_count", "qty"
-    )
-    return promoted.select("item_id").join(sold, "item_id", "left").select(
+    return base.join(promoted.select("item_id").distinct(), "item_id").select(
         "item_id", "client_id", "revenue", "line_count", "qty"
     )
 
 
+def item_history(sales: DataFrame, promoted: DataFrame) -> DataFrame:
+    """The rows of :func:`promoted_sales`, plus an empty row per item that nobody bought.
+
+    The empty rows are found apart, so a popular item's buyers stay spread over
+    the tasks they come from. ``sales`` is read twice: pass a plan's
+    materialised totals where reading it is costly.
+    """
+    unsold = promoted.select("item_id").join(sales.select("item_id").distinct(), "item_id", "left_anti")
+    return sales.unionByName(unsold, allowMissingColumns=True)
+
+
 def client_category_totals(base: DataFrame, categories: DataFrame) -> DataFrame:
     """Roll client-item totals up to ``(client_id, category)``.
 
@@ -154,15 +154,10 @@ def lapsed_category_buyers(
         .where(F.col("invoice_id").isNotNull())
         .select(F.col("invoice_account").alias("client_id"), "item_id", "invoice_date")
     )
-    aud = audience.select("client_id")
-    small = bounded_broadcast(aud)
-    if small is not aud:
-        wl = wl.join(small, "client_id", "left_semi")
     per_item = wl.groupBy("client_id", "item_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.max("invoice_date").alias("last_invoice_date")
     )
-    if small is aud:
-        per_item = per_item.join(aud, "client_id", "left_semi")
+    per_item = per_item.join(audience.select("client_id"), "client_id", "left_semi")
     return lapsed_from_item_totals(per_item, catalogue, categories, recent_start)
 
 
@@ -209,19 +204,13 @@ def client_rfm(lines: DataFrame, audience: DataFrame, start: dt.date, end: dt.da
         .where(F.col("invoice_id").isNotNull())
         .select(F.col("invoice_account").alias("client_id"), "invoice_id", "invoice_date", "line_amount")
     )
-    aud = audience.select("client_id")
-    small = bounded_broadcast(aud)
-    if small is not aud:
-        wl = wl.join(small, "client_id", "left_semi")
     out = wl.groupBy("client_id").agg(
         F.max("invoice_date").alias("last_invoice_date"),
         F.count_distinct("invoice_id").alias("invoices"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("line_amount").cast(TOTAL_TYPE).alias("revenue"),
     )
-    if small is aud:
-        out = out.join(aud, "client_id", "left_semi")
-    return out.select(
+    return out.join(audience.select("client_id"), "client_id", "left_semi").select(
         "client_id",
         "last_invoice_date",
         F.datediff(F.lit(end), F.col("last_invoice_date")).alias("recency_days"),
@@ -248,18 +237,8 @@ def item_repeat_buyers(
         .where(F.col("invoice_id").isNotNull())
         .select(F.col("invoice_account").alias("client_id"), "item_id", "invoice_id")
     )
-    # Each filter side is broadcast into the line scan when proven small, else
-    # semi-joined after the aggregate, so raw lines are never shuffled by it.
-    filters = []
-    for side, key in ((items, "item_id"), (audience.select("client_id"), "client_id")):
-        small = bounded_broadcast(side)
-        if small is side:
-            filters.append((side, key))
-        else:
-            wl = wl.join(small, key, "left_semi")
     per_client = wl.groupBy("item_id", "client_id").agg(F.count_distinct("invoice_id").alias("invoices"))
-    for side, key in filters:
-        per_client = per_client.join(side, key, "left_semi")
+    per_client = per_client.join(items, "item_id", "left_semi").join(audience.select("client_id"), "client_id", "left_semi")
     per_item = per_client.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("buyers"),
         F.count(F.when(F.col("invoices") >= 2, True)).alias("repeat_buyers"),

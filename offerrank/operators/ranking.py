@@ -148,8 +148,3 @@ def presentation_keys() -> list:
         F.col("item_id").asc_nulls_last(),
         F.col("client_id").asc_nulls_last(),
     ]
-
-
-def presentation_order(df: DataFrame) -> DataFrame:
-    """``df`` sorted in presentation order."""
-    return df.orderBy(*presentation_keys())

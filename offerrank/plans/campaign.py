@@ -101,9 +101,13 @@ class CampaignPlan:
         """
         return self.base.where(F.col("item_id").isNotNull())
 
+    @cached_property
+    def promoted_sales(self) -> DataFrame:
+        return history.promoted_sales(self.scoring_base, self.promoted)
+
     @cached_property
     def item_history(self) -> DataFrame:
-        return history.item_history(self.scoring_base, self.promoted)
+        return history.item_history(self.promoted_sales, self.promoted)
 
     @cached_property
     def category_totals(self) -> DataFrame:
@@ -121,7 +125,7 @@ class CampaignPlan:
     # -- affinities ----------------------------------------------------------
     @cached_property
     def item_affinity(self) -> DataFrame:
-        return affinity.item_affinity(self.item_history)
+        return affinity.item_affinity(self.promoted_sales)
 
     @cached_property
     def client_category_affinity(self) -> DataFrame:
@@ -186,12 +190,3 @@ class CampaignPlan:
         )
         return ranking.campaign_layout(ranked, p.campaign_id)
 
-
-def recommendations_for(
-    tables: SourceTables,
-    params: CampaignParams = DEFAULT_PARAMS,
-    audience: DataFrame | None = None,
-    lines: DataFrame | None = None,
-) -> DataFrame:
-    return CampaignPlan.from_tables(tables, params, audience=audience, lines=lines).recommendations
-

@@ -60,7 +60,7 @@ class IncrementalCampaign:
         """Count lines loaded after the mark and up to ``upto`` (everything when None).
 
         The upper bound is fixed before any line is counted, so lines that arrive meanwhile are
-        left to the next refresh. Returns the new committed version.
+        left to the next refresh. A bound before the mark changes nothing. Returns the new committed version.
         """
         previous = self.committed_version()
         mark = self.mark()
@@ -72,6 +72,8 @@ class IncrementalCampaign:
         else:
             through = new.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
             through = mark if through is None else through
+        if mark is not None:
+            through = max(through, mark)  # an earlier bound leaves nothing to count, and must not free counted lines
         if through is not None:
             known = F.col("loaded_at") <= F.timestamp_micros(F.lit(through))
             # Lines without a load instant can only be told apart as part of a first, unbounded refresh.

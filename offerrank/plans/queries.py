@@ -8,16 +8,36 @@ in ``offerrank.operators`` and :class:`offerrank.plans.campaign.CampaignPlan`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.functions.columns import quarters_back_start
 from offerrank.operators import audience as aud
-from offerrank.operators import approx, baskets, compare, history, margin, promotion, quality, reports, response
+from offerrank.operators import (
+    approx,
+    baskets,
+    compare,
+    discoveries,
+    history,
+    households,
+    margin,
+    promotion,
+    quality,
+    ranking,
+    reports,
+    response,
+    sales,
+    tuning,
+)
 from offerrank.plans.campaign import CampaignPlan
 from offerrank.settings import DEFAULT_PARAMS
 from offerrank.sources.tables import SourceTables
 
+#: Last day of the history that backtested results learn from; the year after it tests them.
+LEARN_UNTIL = dt.date(2024, 12, 31)
+
 
 def _plan(spark: SparkSession, tables_dir: str, **changes) -> CampaignPlan:
     params = DEFAULT_PARAMS.with_(**changes) if changes else DEFAULT_PARAMS
@@ -68,7 +88,8 @@ def client_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _plan(spark, tables_dir).item_history
+    """Totals of each promoted item per client, read twice from one copy of the item totals."""
+    return _plan(spark, tables_dir).with_materialised_totals().item_history
 
 
 def category_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +176,8 @@ def campaign_region_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.item_popularity(_plan(spark, tables_dir).item_history)
+    plan = _plan(spark, tables_dir)
+    return reports.item_popularity(plan.promoted, plan.promoted_sales)
 
 
 def campaign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -514,3 +536,47 @@ def campaign_margin_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign lists ranked by blended score times margin, with the list price of the window's last day."""
     t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
     return margin.margin_lists(_plan(spark, tables_dir).blended_ranking, margin.prices_on(t.item_prices, p.end), p.k, p.campaign_id)
+
+
+def client_discoveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promoted items each mailing-list client never bought, by what similar clients bought up to 2024."""
+    plan = _plan(spark, tables_dir)
+    lines = history.window_lines(plan.lines, DEFAULT_PARAMS.start, LEARN_UNTIL)
+    return discoveries.discoveries(discoveries.purchase_counts(lines), plan.promoted, plan.audience, DEFAULT_PARAMS.k)
+
+
+def campaign_weight_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How lists from lines up to 2024 would have met the purchases of 2025, for eleven weightings."""
+    t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
+    audience = aud.distinct_audience(t.mailing_list)
+    totals = tuning.split_totals(t.invoice_lines, audience, p.start, LEARN_UNTIL, p.end).checkpoint()
+    plan = CampaignPlan(None, t.inventory_items, t.item_group_members, audience, p, totals)
+    candidates = ranking.top_candidates(plan.item_affinity, plan.client_category_affinity, plan.promoted_categories, p.k)
+    bought = totals.where("bought_later").join(plan.promoted, "item_id").select("client_id", "item_id")
+    found = tuning.weighting_backtest(candidates, bought, [(w / 10, (10 - w) / 10) for w in range(11)], p.k)
+    return found.withColumn("item_weight", (F.col("weighting") / 10).cast("decimal(2,1)")).select("item_weight", *found.columns[1:])
+
+
+def invoice_line_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invoice line with the price and cost valid on its day, its margin and the share of the list price paid."""
+    t = SourceTables(spark, tables_dir)
+    return sales.line_margins(t.invoice_lines, t.item_prices)
+
+
+def reorder_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items each mailing-list client is due to buy again in January 2026, by its own buying rhythm."""
+    t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
+    lines = history.window_lines(t.invoice_lines, p.start, p.end)
+    return sales.reorder_reminders(lines, aud.distinct_audience(t.mailing_list), dt.date(2026, 1, 1), dt.date(2026, 1, 31))
+
+
+def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of the window by region, category and quarter, with every subtotal and the grand total."""
+    t, p = SourceTables(spark, tables_dir), DEFAULT_PARAMS
+    return sales.sales_subtotals(history.window_lines(t.invoice_lines, p.start, p.end), t.account_regions, t.inventory_items)
+
+
+def client_households(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts grouped into households by the email addresses they share."""
+    t = SourceTables(spark, tables_dir)
+    return households.client_households(t.customer_accounts, t.mailing_list)

@@ -30,6 +30,7 @@ def _base_variants() -> dict[str, str]:
     return {
         "campaign_base": base,
         "campaign_base_rule": base.replace(mailing, _RULE_AUDIENCE),
+        "campaign_base_learning": base.replace("DATE '2025-12-31'", "DATE '2024-12-31'"),
         "campaign_base_as_of": base.replace("FROM invoice_lines", _AS_OF_LINES),
     }
 

@@ -38,10 +38,6 @@ class CampaignParams:
 
 DEFAULT_PARAMS = CampaignParams()
 
-# Sizes below which a side is broadcast instead of shuffled; each is proven
-# with a bounded count before the hint is applied (see functions.joins).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def build_session(app_name: str = "offerrank", master: str | None = None, **conf) -> SparkSession:
     """A session configured for this library.

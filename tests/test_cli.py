@@ -1,12 +1,18 @@
 """The command line runs the whole job and leaves the same table when run twice."""
 
+import json
 import tempfile
+import uuid
+
+import pytest
 
 from offerrank.__main__ import main
 from offerrank.sinks.campaign_table import ParquetCampaignTable
 from offerrank.sinks.reports import read_reports
 
+from . import fixture
 from .conftest import scale_dir
+from .test_sinks import DERBY_DRIVER
 
 
 def test_command_line_job_is_repeatable(spark, capsys):
@@ -20,3 +26,21 @@ def test_command_line_job_is_repeatable(spark, capsys):
     assert max(r[4] for r in first) <= 5.0
     assert read_reports(spark, f"{out}/reports").count() > 0
     assert "published" in capsys.readouterr().out
+
+
+def test_command_line_job_in_a_database(spark, capsys, tmp_path):
+    url, properties = f"jdbc:derby:memory:c{uuid.uuid4().hex[:8]}", {"driver": DERBY_DRIVER}
+    for name, rows in zip(["invoice_lines", "inventory_items", "item_group_members", "mailing_list"], fixture.tables(spark), strict=True):
+        rows.write.jdbc(f"{url};create=true", name, properties=properties)
+    connection = tmp_path / "connection.json"
+    connection.write_text(json.dumps(properties))
+    p = fixture.PARAMS
+    main(["--database", url, "--connection", str(connection), "--campaign-table", "lists", "--company", p.company, "--group", p.group_id,
+          "--campaign-id", p.campaign_id, "--start", str(p.start), "--end", str(p.end)])
+    expected = fixture.plan(spark).recommendations.count()
+    assert f"published {expected} rows" in capsys.readouterr().out
+
+
+def test_reports_are_asked_for_with_files():
+    with pytest.raises(SystemExit):
+        main(["--tables", "t", "--campaign-table", "c"])

@@ -61,3 +61,14 @@ def test_state_refuses_another_bucket_count_and_keeps_whole_marks(spark):
     job.refresher.state.buckets = 3
     with pytest.raises(ValueError, match="4 buckets"):
         job.refresh(data[0])
+
+
+def test_an_earlier_bound_recounts_nothing(spark):
+    data = fixture.tables(spark)
+    job = _job(spark, data)
+    job.refresh(data[0], None)
+    mark, lists = job.mark(), _rows(job.lists())
+    job.refresh(data[0], "2024-03-01T00:00:00+00:00")
+    assert job.mark() == mark
+    job.refresh(data[0], None)
+    assert _rows(job.lists()) == lists

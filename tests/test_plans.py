@@ -1,5 +1,7 @@
 """Physical plan checks on the flagship: pushdown, pruning, group limit, no Python, no product."""
 
+import pytest
+
 from offerrank.plans import queries
 
 from .conftest import scale_dir
@@ -46,3 +48,37 @@ def test_win_back_reads_the_lines_once(spark):
     final = plan.split("== Initial Plan ==")[0]
     assert "isFinalPlan=true" in plan
     assert final.count("invoice_lines.parquet") == 0  # signals and the lapse test read the materialised totals
+
+
+def test_small_audience_filters_lines_before_they_are_aggregated(spark):
+    text = queries.client_rfm(spark, scale_dir())._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("Aggregate [client_id") < text.index("Join LeftSemi") < text.index("invoice_lines" if "invoice_lines" in text else "Relation")
+
+
+@pytest.mark.parametrize("name", ["campaign_recommendations", "client_rfm", "item_repeat_buyers", "category_penetration", "invoice_lines_categorised", "item_popularity"])
+def test_building_a_query_starts_no_job(spark, name):
+    context = spark.sparkContext
+    group = f"building {name}"
+    context.setJobGroup(group, group)
+    try:
+        for table in ("invoice_lines", "mailing_list"):  # Parquet footers are read by jobs of their own
+            spark.read.parquet(f"{scale_dir()}/{table}.parquet")
+        before = len(context.statusTracker().getJobIdsForGroup(group))
+        reads = 0
+        original = type(spark.read).parquet
+
+        def counted(self, *paths, **options):
+            nonlocal reads
+            started = len(context.statusTracker().getJobIdsForGroup(group))
+            out = original(self, *paths, **options)
+            reads += len(context.statusTracker().getJobIdsForGroup(group)) - started
+            return out
+
+        type(spark.read).parquet = counted
+        try:
+            getattr(queries, name)(spark, scale_dir())
+        finally:
+            type(spark.read).parquet = original
+        assert len(context.statusTracker().getJobIdsForGroup(group)) == before + reads
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

@@ -2,13 +2,17 @@
 
 import datetime as dt
 import tempfile
+import uuid
+from collections import Counter
 
 import pytest
 
+from offerrank import schemas
 from offerrank.sources.parameterized import parameterized_item_history
-from offerrank.sources.tables import MissingColumnError, SourceTables
+from offerrank.sources.tables import DatabaseTables, MissingColumnError, SourceTables
 
 from . import fixture
+from .test_sinks import DERBY_DRIVER
 
 
 def test_missing_column_raises(spark):
@@ -36,3 +40,47 @@ def test_parameterized_history_matches_the_plan(spark):
 def test_parameter_values_never_become_query_text(spark, company):
     # Made-up hostile values: they must match nothing, not widen the query.
     assert _history(spark, company, "PROMO").count() == 0
+
+
+@pytest.fixture(scope="module")
+def database(spark):
+    """The hand-made warehouse in a database inside this process."""
+    url, properties = f"jdbc:derby:memory:s{uuid.uuid4().hex[:8]}", {"driver": DERBY_DRIVER}
+    names = ["invoice_lines", "inventory_items", "item_group_members", "mailing_list"]
+    for name, rows in zip(names, fixture.tables(spark), strict=True):
+        rows.write.jdbc(f"{url};create=true", name, properties=properties)
+    return DatabaseTables(spark, url, properties, partitions=4)
+
+
+def test_database_tables_equal_their_source(spark, database):
+    for name, rows in zip(["invoice_lines", "inventory_items", "item_group_members", "mailing_list"], fixture.tables(spark), strict=True):
+        assert database.read(name).schema == schemas.TABLES[name]
+        assert Counter(tuple(r) for r in database.read(name).collect()) == Counter(tuple(r) for r in rows.collect())
+
+
+def test_large_tables_are_read_in_parallel(database):
+    assert database.invoice_lines.rdd.getNumPartitions() == 4
+    assert database.mailing_list.rdd.getNumPartitions() == 1
+
+
+def test_database_table_without_a_column_raises(spark, database):
+    spark.createDataFrame([("a",)], "client_id string").write.jdbc(database.url, "published_offers", properties=database.properties)
+    with pytest.raises(MissingColumnError, match="campaign_id"):
+        database.published_offers
+
+
+def test_filters_on_dates_reach_the_database_and_those_on_text_do_not(database):
+    rows = database.invoice_lines.where("invoice_date >= date'2024-03-01' and invoice_account = 'c1'").select("item_id")
+    pushed = rows._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(invoice_date" in pushed and "EqualTo(invoice_account" not in pushed and "line_amount" not in pushed
+
+
+def test_text_keeps_case_and_blanks_through_the_database(spark, database):
+    """Derby, like many databases, takes 'co1' and 'co1 ' for equal."""
+    groups = [("co1", "PROMO", "it1"), ("co1 ", "PROMO", "it2"), ("CO1", "PROMO", "é ")]
+    types = "company VARCHAR(9), group_id VARCHAR(9), item_id VARCHAR(9)"
+    rows = spark.createDataFrame(groups, schemas.ITEM_GROUP_MEMBERS)
+    other = DatabaseTables(spark, f"jdbc:derby:memory:b{uuid.uuid4().hex[:8]}", database.properties)
+    rows.write.option("createTableColumnTypes", types).jdbc(f"{other.url};create=true", "item_group_members", properties=other.properties)
+    assert [r.item_id for r in other.item_group_members.where("company = 'co1'").collect()] == ["it1"]
+    assert Counter(tuple(r) for r in other.item_group_members.collect()) == Counter(groups)
