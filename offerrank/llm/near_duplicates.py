@@ -7,10 +7,11 @@ given up as soon as a similarity at or above the threshold has become improbable
 survives is verified on the full shingle sets.
 
 Large groups of near copies don't produce all their pairs, because only links between
-different components matter. Candidates are first verified with the smallest id of each
-band bucket, then with their most similar partners in other components. Where candidates
-are left after that, the document is compared with the whole other component in one place,
-which returns a single link at most.
+different components matter. Each document is first verified with the smallest ids of its
+buckets, which joins most copies. Where a bucket still holds several components, its members
+are compared in tiles of bounded size. A tile looks for candidates, verifies them in place,
+and returns only links that join components; a pair that shares several buckets is looked at
+in the first of them.
 """
 
 from __future__ import annotations
@@ -35,11 +36,10 @@ BANDS, ROWS = 20, 4
 HASHES = BANDS * ROWS
 BATCH = 16
 MISS_PROBABILITY = 1e-5
-BLOCK = 2000
-PACK = 20_000
-SET_BLOCK = 1000
-#: Partners that a document is verified with per bucket before whole components are compared.
-PARTNERS = 2
+#: Documents, and shingles, on each side of a tile, give or take one document.
+BLOCK, BLOCK_SHINGLES = 1000, 1 << 20
+#: Candidates that a document is verified with at a time; those it joined meanwhile drop out.
+STEP = 32
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -122,9 +122,9 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batch.num_rows:
             bands = _rows(batch.column("signature")).reshape(-1, ROWS).astype(np.uint64)
             keys = grams(bands.ravel(), ROWS)[::ROWS].reshape(-1, BANDS) + np.arange(BANDS, dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column("doc").to_numpy(), BANDS)), pa.array(mixed(keys.ravel()).view(np.int64))], names=["doc", "bucket"]
-            )
+            own = [pa.array(np.repeat(batch.column(c).to_numpy(), BANDS)) for c in ("doc", "n_shingles")]
+            band = pa.array(np.tile(np.arange(BANDS, dtype=np.int32), batch.num_rows))
+            yield pa.RecordBatch.from_arrays([*own, band, pa.array(mixed(keys.ravel()).view(np.int64))], names=["doc", "n_shingles", "band", "bucket"])
 
 
 def _full_sets(size: int, wanted: Marks) -> Callable:
@@ -132,7 +132,8 @@ def _full_sets(size: int, wanted: Marks) -> Callable:
         for batch in batches:
             for part in chunks(batch.filter(pa.array(wanted.may_have(batch.column("doc").to_numpy())))):
                 sets = [s.tobytes() for s in shingle_sets(part.column("text"), size)]
-                yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(sets, pa.binary())], names=["doc", "shingles"])
+                found = pa.RecordBatch.from_arrays([part.column("doc"), pa.array(sets, pa.binary())], names=["doc", "shingles"])
+                yield found.filter(pa.array([len(s) > 0 for s in sets], pa.bool_()))
 
     return run
 
@@ -145,64 +146,98 @@ def _agreement_column(least: np.ndarray) -> Callable:
     return equal_hashes
 
 
-def _by_tile(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of the left and of the right side of each tile of a table that is sorted by tile."""
-    tiles, is_left = table.column("tile").to_numpy(), table.column("is_left").to_numpy(zero_copy_only=False)
-    edges = np.flatnonzero(np.diff(tiles)) + 1
-    for start, end in zip([0, *edges], [*edges, len(tiles)], strict=True):
-        own = np.arange(start, end)
-        yield own[is_left[own]], own[~is_left[own]]
-
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each tile, from batches that are sorted by tile, however they cut it."""
+    rest: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest else table
+        edges = [0, *(np.flatnonzero(np.diff(table.column("tile").to_numpy())) + 1).tolist()]
+        for start, end in zip(edges, edges[1:], strict=False):
+            yield table.slice(start, end - start)
+        rest = table.slice(edges[-1])
+    if rest:
+        yield rest
+
+
+class Tile:
+    """The two sides of a tile, and which pairs across it are to be looked at here."""
+
+    def __init__(self, table: pa.Table, signatures: np.ndarray | None, least: np.ndarray):
+        column = lambda name: table.column(name).to_numpy(zero_copy_only=False)
+        self.docs, self.components, self.outer = column("doc"), column("component"), column("outer")
+        self.band, self.signatures, self.least = table.column("band")[0].as_py(), signatures, least
+        self.left, self.right = np.flatnonzero(column("is_left")), np.flatnonzero(~column("is_left"))
+
+    def candidates(self, x: int, components: np.ndarray) -> np.ndarray:
+        """Right members in other components that may be similar to a left one, the likeliest first.
+
+        Two members outside the largest component meet twice, once on each side; the smaller one looks.
+        """
+        others = self.right[(components[self.right] != components[x]) & ~(self.outer[self.right] & (self.docs[self.right] < self.docs[x]))]
+        if self.signatures is None or not len(others):
+            return others
+        own = np.broadcast_to(self.signatures[x], (len(others), HASHES))
+        equal = agreement(own, self.signatures[others], self.least)
+        others, equal = others[equal >= 0], equal[equal >= 0]
+        shared = (self.signatures[others] == self.signatures[x]).reshape(-1, BANDS, ROWS).all(axis=2)
+        here = np.argmax(shared, axis=1) == self.band
+        return others[here][np.argsort(-equal[here], kind="stable")]
+
+
+def _open_members(least: np.ndarray) -> Callable:
+    """Keep the members of each tile that have a candidate across it."""
 
-def _open_candidates(least: np.ndarray, partners: int | None) -> Callable:
-    """Candidates for each left member among right members in other components.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_tiles(batches):
+            tile = Tile(table, _rows(table.column("signature")), least)
+            has = np.zeros(len(tile.docs), bool)
+            for x in tile.left:
+                found = tile.candidates(x, tile.components)
+                has[found] = True
+                has[x] = len(found) > 0
+            yield from table.filter(pa.array(has)).drop_columns("signature").combine_chunks().to_batches()
 
-    With ``partners``, these are the ids of so many most similar ones; without, the components
-    that hold any candidate.
-    """
+    return run
 
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("tile")
-        docs, comps = table.column("doc").to_numpy(), table.column("component").to_numpy()
-        rows = _rows(table.column("signature"))
-        found: list[np.ndarray] = [np.empty((0, 2), np.int64)]
-        for left, right in _by_tile(table):
-            for x in left:
-                others = right[comps[right] != comps[x]]
-                equal = agreement(np.broadcast_to(rows[x], (len(others), HASHES)), rows[others], least)
-                chosen = np.argsort(-equal, kind="stable")[: np.count_nonzero(equal >= 0)]
-                targets = docs[others[chosen[:partners]]] if partners else np.unique(comps[others[chosen]])
-                found.append(np.stack([np.full(len(targets), docs[x]), targets], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return run
+def _joining_links(similarity: float, least: np.ndarray) -> Callable:
+    """Links of each tile that join components, verified on full sets."""
 
+    def similar(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+        sizes = np.array([len(o) for o in others])
+        theirs = np.concatenate(others)
+        equal = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+        common = np.add.reduceat(equal, np.cumsum(sizes) - sizes, dtype=np.int64)
+        return common * 100 >= round(similarity * 100, 6) * (len(own) + sizes - common)
 
-def _component_links(similarity: float) -> Callable:
-    """For each left document of a tile, the first right one that is similar enough."""
-
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("tile", "ascending"), ("doc", "ascending")])
-        docs = table.column("doc").to_numpy()
-        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
-        links = []
-        for left, right in _by_tile(table):
-            if len(left) and len(right):
-                sizes = np.array([len(sets[i]) for i in right])
-                theirs, starts = np.concatenate([sets[i] for i in right]), np.cumsum(sizes) - sizes
-                for x in left:
-                    own = sets[x]
-                    common = np.add.reduceat(own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs, starts, dtype=np.int64)
-                    close = np.flatnonzero(common * 100 >= round(similarity * 100, 6) * (len(own) + sizes - common))
-                    if len(close):
-                        links.append((docs[x], docs[right[close[0]]]))
-        a, b = zip(*links, strict=True) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_tiles(batches):
+            sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
+            signatures = np.stack([signature(s) for s in sets]) if table.column("band")[0].as_py() >= 0 else None
+            tile, links = Tile(table, signatures, least), []
+            joined = tile.components.copy()
+            for x in tile.left:
+                waiting = tile.candidates(x, joined)
+                while len(waiting):
+                    now = waiting[:STEP]
+                    for y in now[similar(sets[x], [sets[i] for i in now])]:
+                        if joined[y] != joined[x]:
+                            links.append((tile.docs[x], tile.docs[y]))
+                            joined[joined == joined[y]] = joined[x]
+                    waiting = waiting[STEP:]
+                    waiting = waiting[joined[waiting] != joined[x]]
+            if links:
+                a, b = zip(*links, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return run
 
 
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition("tile").sortWithinPartitions("tile")
+
+
 def _tiles(buckets: DataFrame, joined: DataFrame) -> DataFrame:
     """Members of buckets with several components, dealt into tiles of bounded size.
 
@@ -211,16 +246,12 @@ def _tiles(buckets: DataFrame, joined: DataFrame) -> DataFrame:
     of the other side.
     """
     placed = buckets.join(joined.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    n, n_main = F.sum("count"), F.max("count")
-    blocks = (
-        placed.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("component", "count").alias("main"), F.ceil(n / BLOCK).alias("right_blocks"), F.ceil((n - n_main) / BLOCK).alias("left_blocks"))
-        .where("left_blocks > 0")
-    )
-    members = placed.join(blocks, "bucket")
-    return _sides(members.where("component <> main"), members, "bucket")
+    blocks = lambda n, shingles: F.ceil(F.greatest(n / BLOCK, shingles / BLOCK_SHINGLES))
+    n, shingles, main = F.sum("n"), F.sum("shingles"), F.max(F.struct("n", "shingles", "component"))
+    groups = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")).groupBy("bucket")
+    groups = groups.agg(main["component"].alias("main"), blocks(n, shingles).alias("right_blocks"), blocks(n - main["n"], shingles - main["shingles"]).alias("left_blocks"))
+    members = placed.join(groups.where("left_blocks > 0"), "bucket").withColumn("outer", F.col("component") != F.col("main"))
+    return _sides(members.where("outer"), members, "bucket")
 
 
 def _sides(left: DataFrame, right: DataFrame, group: str) -> DataFrame:
@@ -229,7 +260,7 @@ def _sides(left: DataFrame, right: DataFrame, group: str) -> DataFrame:
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     left = left.select("*", F.lit(True).alias("is_left"), block("left_blocks").alias("l"), every("right_blocks").alias("r"))
     right = right.select("*", F.lit(False).alias("is_left"), every("left_blocks").alias("l"), block("right_blocks").alias("r"))
-    return left.unionByName(right, allowMissingColumns=True).select("doc", "component", "is_left", F.xxhash64(group, "l", "r").alias("tile"))
+    return left.unionByName(right).select(F.xxhash64(group, "l", "r").alias("tile"), "band", "doc", "component", "outer", "is_left")
 
 
 def near_duplicate_groups(
@@ -255,26 +286,17 @@ def near_duplicate_groups(
     classes = scratch.save(
         known.groupBy("set_key").agg(F.min(F.struct("doc", "signature", "n_shingles")).alias("least")).select("set_key", "least.*"), "classes"
     )
-    buckets = scratch.save(classes.select("doc", "signature").mapInArrow(_buckets, "doc long, bucket long"), "buckets")
+    keyed = classes.select("doc", "n_shingles", "signature").mapInArrow(_buckets, "doc long, n_shingles long, band int, bucket long")
+    buckets = scratch.save(keyed, "buckets")
 
-    def verified(contacts: DataFrame, members: DataFrame, name: str) -> DataFrame:
-        """A link from each ``doc`` to a member of ``component`` whose full shingle set is similar enough."""
-        blocks = lambda rows, column: rows.groupBy("component").agg(F.ceil(F.count("*") / SET_BLOCK).alias(column))
-        both = blocks(contacts, "left_blocks").join(blocks(members, "right_blocks"), "component")
-        sides = scratch.save(_sides(contacts.join(both, "component"), members.join(both, "component"), "component"), f"{name}-tiles")
+    def verified(sides: DataFrame, name: str) -> DataFrame:
+        """Links between members of different components in the same tile, as few as join them."""
         wanted = Marks(sides.select("doc"))
         sets = texts.where("doc is not null").mapInArrow(_full_sets(shingle_words, wanted), "doc long, shingles binary")
-        packs = max(1, sides.count() // SET_BLOCK)
-        packed = sides.join(sets, "doc").groupBy(F.pmod("tile", F.lit(packs)).alias("pack"))
-        links = scratch.save(packed.applyInArrow(_component_links(similarity), "a long, b long"), name)
+        links = scratch.save(_by_tile(sides.join(sets, "doc")).mapInArrow(_joining_links(similarity, least), "a long, b long"), name)
         wanted.release()
         return links
 
-    def verified_pairs(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs ``a``, ``b`` that are similar enough; each ``b`` is a component of its own."""
-        single = pairs.select(F.col("b").alias("doc"), F.col("b").alias("component")).distinct()
-        return verified(pairs.toDF("doc", "component"), single, name)
-
     # First every document against the smallest ones of its buckets: those with the most equal hashes.
     pivots = buckets.groupBy("bucket").agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1")
     pairs = buckets.join(pivots, "bucket").where("doc <> b").select(F.col("doc").alias("a"), "b").distinct()
@@ -283,23 +305,20 @@ def near_duplicate_groups(
     scored = pairs.join(left, "a").join(right, "b").select("a", "b", _agreement_column(least)("of_a", "of_b").alias("equal")).where("equal >= 0")
     best = scored.groupBy("a").agg(F.max(F.struct("equal", "b")).alias("first"), F.max_by("b", F.struct("equal", -F.col("b"))).alias("second"))
     best = best.select("a", F.explode(F.array_distinct(F.array("first.b", "second"))).alias("b"))
-    links = verified_pairs(scratch.save(best, "pairs"), "links")
+    pairs = scratch.save(best, "pairs")
+    blocks = pairs.groupBy("b").agg(F.ceil(F.count("*") / BLOCK).alias("left_blocks"), F.lit(1).cast("long").alias("right_blocks"))
+    whole = [F.lit(-1).alias("band"), F.col("doc").alias("component"), F.lit(False).alias("outer")]
+    contacts = pairs.join(blocks, "b").select(F.col("a").alias("doc"), *blocks.columns)
+    pivots = blocks.select(F.col("b").alias("doc"), *blocks.columns)
+    sides = _sides(contacts.select("*", *whole), pivots.select("*", *whole), "b")
+    links = verified(scratch.save(sides, "pair-tiles"), "links")
     joined = connected_components(links, scratch)
 
-    def candidates(partners: int | None, name: str) -> DataFrame:
-        """Candidates among members of a bucket that are in different components still."""
-        tiles = scratch.save(_tiles(buckets, joined), f"{name}-tiles")
-        packs = max(1, tiles.count() // PACK)
-        signed = tiles.join(classes.select("doc", "signature"), "doc").groupBy(F.pmod("tile", F.lit(packs)).alias("pack"))
-        return scratch.save(signed.applyInArrow(_open_candidates(least, partners), "a long, b long").distinct(), name)
-
-    links = links.union(verified_pairs(candidates(PARTNERS, "partners"), "partner-links"))
-    joined = connected_components(links, scratch, "partner-components")
-
-    # What is left goes to whole components: each tile has some documents and some members of one component.
-    contacts = candidates(None, "contacts").toDF("doc", "component")
-    members = classes.select("doc").join(joined.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    joined = connected_components(links.union(verified(contacts, members, "contact-links")), scratch, "final")
+    # Then what is left in buckets that still hold several components.
+    tiles = _by_tile(_tiles(buckets, joined).join(classes.select("doc", "signature"), "doc"))
+    columns = "tile long, band int, doc long, component long, outer boolean, is_left boolean"
+    tiles = tiles.select("tile", "band", "doc", "component", "outer", "is_left", "signature").mapInArrow(_open_members(least), columns)
+    joined = connected_components(links.union(verified(scratch.save(tiles, "open-tiles"), "more-links")), scratch, "final")
 
     members = classes.select("set_key", F.col("doc").alias("least_doc")).join(joined.withColumnRenamed("node", "least_doc"), "least_doc", "left")
     members = members.select("set_key", F.coalesce("component", "least_doc").alias("component"))
