@@ -24,6 +24,8 @@ from offerrank.llm.scratch import Scratch
 from offerrank.llm.words import chunks
 
 DIMENSIONS = 4096
+#: Texts that are turned into vectors at a time.
+ROWS = 256
 UNDETERMINED = "und"
 _LETTERS = np.array([b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)], np.uint32)
 _RESULT = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("rejected", T.BooleanType())])
@@ -37,7 +39,17 @@ def trigram_counts(texts: pa.Array) -> np.ndarray:
     data = _LETTERS[np.frombuffer(raw, np.uint8)] if raw is not None else np.empty(0, np.uint32)
     code = (data[:-2] << np.uint32(16)) | (data[1:-1] << np.uint32(8)) | data[2:] if len(data) > 2 else np.empty(0, np.uint32)
     code = (code * np.uint32(0x9E3779B1)) >> np.uint32(20)
-    return np.stack([np.bincount(code[a : max(a, b - 2)], minlength=DIMENSIONS) for a, b in zip(offsets, offsets[1:], strict=False)]).astype(np.float32)
+    counts = np.empty((len(offsets) - 1, DIMENSIONS), np.float32)
+    for row, (a, b) in enumerate(zip(offsets, offsets[1:], strict=False)):
+        counts[row] = np.bincount(code[a : max(a, b - 2)], minlength=DIMENSIONS)
+    return counts
+
+
+def few_rows(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in parts that are small both in bytes and in vectors."""
+    for part in chunks(pa.RecordBatch.from_arrays([texts], names=["text"])):
+        for start in range(0, part.num_rows, ROWS):
+            yield part.column(0).slice(start, ROWS)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -77,8 +89,8 @@ class LanguageModel:
         @arrow_udf(_RESULT)
         def nearest_language(texts: pa.Array) -> pa.Array:
             best, score = [np.empty(0, np.int64)], [np.empty(0, np.float32)]
-            for part in chunks(pa.RecordBatch.from_arrays([texts], names=["text"])):
-                cosines = vectors(part.column(0), idf) @ centroids.T
+            for part in few_rows(texts):
+                cosines = vectors(part, idf) @ centroids.T
                 best.append(np.argmax(cosines, axis=1))
                 score.append(cosines.max(axis=1))
             at, near = np.concatenate(best), np.clip(np.concatenate(score).astype(np.float64), 0, 1)
@@ -97,14 +109,14 @@ class LanguageModel:
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in chunks(batch):
-            n = (trigram_counts(part.column("text")) > 0).sum(axis=0)
+        for part in few_rows(batch.column("text")):
+            n = (trigram_counts(part) > 0).sum(axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(DIMENSIONS)), pa.array(n.astype(np.int64))], names=["dimension", "n"])
 
 
 def _centroids(idf: np.ndarray, clusters: int) -> Callable:
     def run(sample: pa.Table) -> pa.Table:
-        rows = np.vstack([vectors(part.column("text"), idf) for batch in sample.to_batches() for part in chunks(batch)])
+        rows = np.vstack([vectors(part, idf) for batch in sample.to_batches() for part in few_rows(batch.column("text"))])
         found = clustered(rows, min(clusters, len(rows)))
         least = [float((rows @ found.T).max(axis=1).min()) / 2] * len(found)
         return pa.table({"lang": [sample.column("lang")[0].as_py()] * len(found), "centroid": pa.array(list(found), pa.list_(pa.float32())), "farthest": pa.array(least, pa.float64())})
@@ -120,12 +132,12 @@ def train_language_model(labelled: DataFrame, per_language: int = 500, clusters:
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    # A share of the rows is enough to draw from, so that texts of a common language aren't all sorted.
-    sizes = rows.groupBy("lang").count()
-    share = F.lit(2.0**63) * (F.lit(4.0 * per_language) / F.col("count") - 1)
-    few = rows.join(sizes, "lang").where(F.col("draw") <= share).dropDuplicates(["lang", "draw"])
-    drawn = few.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
-    sample = Scratch(labelled.sparkSession).save(drawn.where(F.col("place") <= per_language).select("lang", "text"), "sample")
+    # Only hashes are shuffled to draw the sample, each text's once, however often it is repeated.
+    places = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = rows.select("lang", "draw").distinct().withColumn("place", places).where(F.col("place") <= per_language).drop("place")
+    scratch = Scratch(labelled.sparkSession)
+    few = rows.join(scratch.save(drawn, "drawn"), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    sample = scratch.save(few.select("lang", "text"), "sample")
     frequencies = np.zeros(DIMENSIONS)
     for row in sample.mapInArrow(_document_frequencies, "dimension long, n long").groupBy("dimension").agg(F.sum("n").alias("n")).collect():
         frequencies[row.dimension] = row.n
