@@ -20,8 +20,8 @@ from offerrank.llm.scratch import Scratch
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters, or unlike every language that the labelled ones have."""
-    model = train_language_model(docs)
-    return docs.where(~model.predict("text")["rejected"])
+    rejected = docs.select("doc_id", train_language_model(docs).predict("text")["rejected"].alias("rejected")).where("rejected")
+    return docs.join(Scratch(spark).save(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
