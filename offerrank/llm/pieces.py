@@ -14,7 +14,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from sentencepiece import SentencePieceProcessor
 MARKER = "▁"
 #: Characters of a text that are segmented at a time, give or take a chunk.
 SPAN = 1 << 20
+#: New words that are segmented in one call.
+TOGETHER = 512
 #: Distinct chunks in a task's table before it starts anew.
 TABLE_SIZE = 1 << 18
 
@@ -34,19 +36,34 @@ class ChunkTable:
 
     def __init__(self, model: bytes):
         self.model = SentencePieceProcessor(model_proto=model)
-        pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
+        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.begins = np.array([piece[0] == MARKER for piece in pieces])
         crosses = any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece in pieces)
         self.chunk = re.compile("(?s:.+)" if crosses else f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+")
+        self.word = re.compile(f"{MARKER}[^{MARKER}]+")
         self.border = None if crosses else re.compile(f"(?<!{MARKER}){MARKER}")
         self.before = len(self.model.encode("x"))
         self.end = array("i", [self.model.eos_id()]).tobytes()
         self.ids: dict[str, bytes] = {}
 
     def _segment(self, chunks: list[str]) -> None:
-        """Add new chunks. A letter before the first marker keeps the library from adding one of its own."""
-        texts = ["x" + c if c[0] == MARKER else c for c in chunks]
-        for chunk, ids in zip(chunks, self.model.encode(texts, num_threads=1), strict=True):
-            self.ids[chunk] = array("i", ids[self.before :] if chunk[0] == MARKER else ids).tobytes()
+        """Add new chunks.
+
+        Words behind a single marker go to the library as one text: each piece that begins with
+        a marker begins the next word. Other chunks go one by one, and those with markers behind a
+        letter, which keeps the library from adding a marker of its own.
+        """
+        words = [c for c in chunks if self.word.fullmatch(c)]
+        for start in range(0, len(words), TOGETHER):
+            part = words[start : start + TOGETHER]
+            ids = np.array(self.model.encode("".join(part)[1:]), np.int32)
+            edges = [*(4 * np.flatnonzero(self.begins[ids])).tolist(), 4 * len(ids)]
+            raw = ids.tobytes()
+            self.ids.update(zip(part, (raw[a:b] for a, b in pairwise(edges)), strict=True))
+        for chunk in set(chunks).difference(words):
+            marked = chunk[0] == MARKER
+            ids = self.model.encode("x" + chunk if marked else chunk)
+            self.ids[chunk] = array("i", ids[self.before :] if marked else ids).tobytes()
 
     def _spans(self, texts: Iterable[str]) -> Iterator[tuple[str, bool]]:
         """All texts with markers, long ones in parts, and whether a part is its text's last."""
@@ -74,7 +91,7 @@ class ChunkTable:
             chunks = [self.chunk.findall(span) for span, _ in group]
             if len(self.ids) > TABLE_SIZE:
                 self.ids.clear()
-            self._segment([c for c in set(chain.from_iterable(chunks)) if c not in self.ids])
+            self._segment(list(set(chain.from_iterable(chunks)).difference(self.ids)))
             for found, (_, last) in zip(chunks, group, strict=True):
                 own.extend(map(self.ids.__getitem__, found))
                 if last:
@@ -118,7 +135,9 @@ class PieceCodec:
 
         @arrow_udf(T.StringType())
         def decoded(rows: pa.Array) -> pa.Array:
-            own = _table(model).model
-            return pa.array((None if (value := row.as_py()) is None else own.decode(value) for row in rows), pa.string())
+            own, known = _table(model).model, rows.is_valid().to_pylist()
+            ids, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
+            texts = (own.decode(part.tolist()) for part in np.split(ids, ends[:-1]))
+            return pa.array([text if valid else None for text, valid in zip(texts, known, strict=False)], pa.string())
 
         return decoded(ids)

@@ -42,6 +42,10 @@ def test_ids_and_texts_equal_the_library(spark, library):
         ids = library.encode(text, add_eos=True)
         assert found[i] == (ids, library.decode(ids)), repr(text[:20])
     assert rows.where("id < -1").count() == 0
+    some = spark.createDataFrame([(1, [28705, 2]), (2, None), (3, []), (4, None)], "id int, ids array<int>")
+    back = some.select("id", codec.decode(F.col("ids")).alias("text"))
+    assert {r.id: r.text for r in back.collect()} == {1: library.decode([28705, 2]), 2: None, 3: "", 4: None}
+    assert some.where("id = 2").select(codec.decode(F.col("ids")).alias("text")).first().text is None
 
 
 @settings(max_examples=300, deadline=None)
