@@ -40,3 +40,12 @@ def test_candidates_do_not_grow_with_the_categories(signals, category_weights):
     found = ranking.top_candidates(item_aff, category_aff, promoted, K, category_weights=category_weights)
     unbought = found.where("affinity_item is null").groupBy("client_id").count()
     assert unbought.agg(F.max("count")).first()[0] <= 4 * K
+
+
+def test_full_ranking_moves_candidates_by_client_only(signals):
+    """Their number is clients times promoted items, so a second shuffle by pair would cost as much again."""
+    item_aff, category_aff, promoted = signals
+    ranked = ranking.blended_ranking(item_aff, affinity.category_affinity(category_aff, promoted), 0.7, 0.3)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(client_id" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning(client_id" in line and "item_id" in line]
