@@ -59,3 +59,16 @@ def test_backtest_counts_hits_per_weighting(spark):
     ]
     none = weighting_backtest(candidates.limit(0), bought.limit(0), [(1.0, 0.0)], 1).collect()
     assert [tuple(r) for r in none] == [(0, 0, 0, 0, None, None, None)]
+
+
+def test_backtest_sorts_no_more_for_more_weightings(spark):
+    """A sort per weighting would hold a task's rows in memory once for each."""
+    pairs = "client_id string, item_id string"
+    candidates = spark.createDataFrame([("c", "a", 1.0, None)], f"{pairs}, affinity_item double, affinity_category double")
+    bought = spark.createDataFrame([("c", "a")], pairs)
+
+    def sorts(weights):
+        plan = weighting_backtest(candidates, bought, weights, 1)._jdf.queryExecution().executedPlan().toString()
+        return plan.count("Sort [")
+
+    assert sorts([(w / 10, 1 - w / 10) for w in range(11)]) == sorts([(1.0, 0.0)])
