@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerrank.functions.ordering import dealt_by_client
 from offerrank.operators import affinity, history, ranking
 from offerrank.operators.promotion import catalogue_categories
 from offerrank.settings import DEFAULT_PARAMS, CampaignParams
@@ -34,9 +35,10 @@ def all_promotions_recommendations(
     members = item_group_members.select(*keys, "item_id").distinct()
     promo_categories = members.join(catalogue, "item_id", "left")
 
-    item_rows = base.select("client_id", "item_id", "revenue", "line_count").join(members, "item_id")
+    # Totals are dealt out by client before each promotion gets its own copy of them.
+    item_rows = dealt_by_client(base.select("client_id", "item_id", "revenue", "line_count")).join(F.broadcast(members), "item_id")
     item_aff = affinity.item_affinity(item_rows, keys)
-    category_totals = history.client_category_totals(base, catalogue)
+    category_totals = dealt_by_client(history.client_category_totals(base, catalogue))
     cca = affinity.client_category_affinity(category_totals, promo_categories, keys)
 
     ranked = ranking.top_k_ranking(item_aff, cca, promo_categories, p.k, p.item_weight, p.category_weight, keys)
@@ -51,15 +53,18 @@ def all_promotions_recommendations(
 def all_promotions_summary(lists: DataFrame, item_group_members: DataFrame) -> DataFrame:
     """Per ``(company, group_id)``: promoted items, clients reached, rows and items used.
 
-    ``lists`` is the output of :func:`all_promotions_recommendations`. A
-    promotion whose items reach no client still appears, with zero counts.
+    ``lists`` is the output of :func:`all_promotions_recommendations`, where each listed client
+    has one best item. So clients are counted by their first places, and one row per promoted
+    item is all that is shuffled. A promotion whose items reach no client still appears, with
+    zero counts.
     """
     keys = list(PROMOTION_KEYS)
     promoted = item_group_members.groupBy(*keys).agg(F.count_distinct("item_id").alias("promoted_items"))
-    reach = lists.groupBy(*keys).agg(
-        F.count_distinct("client_id").alias("listed_clients"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("product_id").alias("products"),
+    per_item = lists.groupBy(*keys, "product_id").agg(
+        F.count(F.when(F.col("score") == 1, 1)).alias("first_places"), F.count("*").alias("rows")
+    )
+    reach = per_item.groupBy(*keys).agg(
+        F.sum("first_places").alias("listed_clients"), F.sum("rows").alias("rows"), F.count("*").alias("products")
     )
     return promoted.join(reach, keys, "left").select(
         *keys,
